@@ -35,10 +35,12 @@ def _rank_position(n, p) -> "F.Column":
 
 def rank_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                      percents: dict[str, float], count_col: str = "n",
-                     max_col: str | None = None) -> DataFrame:
+                     max_col: str | None = None, count_where: dict | None = None) -> DataFrame:
     """One row per group: ``count_col``, each named percentile and optionally the max.
 
     Null values are skipped; groups whose values are all null report 0.
+    ``count_where`` maps output names to predicates on the value column; each
+    reports how many values satisfy it.
     """
     value = F.col(value_col)
     hist = (df.select(*group_cols, value.alias("_v"))
@@ -57,6 +59,9 @@ def rank_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
         aggs.append(F.coalesce(F.max(F.when(hit, F.col("_v"))), F.lit(0)).alias(name))
     if max_col:
         aggs.append(F.coalesce(F.max("_v"), F.lit(0)).alias(max_col))
+    for name, predicate in (count_where or {}).items():
+        aggs.append(F.coalesce(F.sum(F.when(predicate(F.col("_v")), F.col("_c"))), F.lit(0))
+                    .cast("long").alias(name))
     out = hist.groupBy(*group_cols).agg(*aggs)
     return out.withColumn(count_col, F.col(count_col).cast("long"))
 
