@@ -43,14 +43,17 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local test), a fresh temporary folder is set
-    as the checkpoint folder so that ``DataFrame.checkpoint`` works as well.
+    When a local session has none (a test), a fresh temporary folder is set as
+    the checkpoint folder so that ``DataFrame.checkpoint`` works as well; a
+    cluster session without one is an error.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         configured = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -59,3 +62,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{checkpoint_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize a module's functions by value when they run inside tasks.
+
+    Functions passed to ``mapInPandas`` or stateful stream operators are then
+    usable on executors that do not have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,68 @@
+"""Append-only tables with optimistic, versioned commits.
+
+A plain DataFrame append cannot stop two concurrent runs from both appending
+the same rows.  Here each run stages its rows, then claims the next version
+number by creating a marker file that must not exist yet (an exclusive create
+on the shared file system).  Only one run can claim a version; a run that
+loses recomputes its rows against the newer table and tries again.  Data of
+version ``n`` lives in ``<root>/v=<n>``; versions without a claim are ignored.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def claimed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, claims, _ = _fs(spark, f"{root}/_claims")
+    if not fs.exists(claims):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(claims) if s.getPath().getName().isdigit())
+
+
+def _claim(spark: SparkSession, root: str, version: int) -> bool:
+    fs, marker, _ = _fs(spark, f"{root}/_claims/{version}")
+    return bool(fs.createNewFile(marker))
+
+
+def read_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed rows of the table (empty with ``schema`` when none)."""
+    paths = []
+    for v in claimed_versions(spark, root):
+        fs, p, _ = _fs(spark, f"{root}/v={v}")
+        if fs.exists(p):
+            paths.append(f"{root}/v={v}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def commit_append(spark: SparkSession, root: str, schema: str,
+                  new_rows: Callable[[DataFrame], DataFrame], attempts: int = 10) -> int:
+    """Append ``new_rows(current table)`` as the next version; return rows appended.
+
+    ``new_rows`` must compute its rows from the table it is given (for example
+    with an anti-join), so a retry after losing a claim never repeats rows.
+    """
+    for _ in range(attempts):
+        versions = claimed_versions(spark, root)
+        nxt = (versions[-1] + 1) if versions else 1
+        current = read_versions(spark, root, schema)
+        staging = f"{root}/_staging/{uuid.uuid4().hex}"
+        new_rows(current).write.mode("overwrite").parquet(staging)
+        if not _claim(spark, root, nxt):
+            continue
+        fs, src, jvm = _fs(spark, staging)
+        dst = jvm.org.apache.hadoop.fs.Path(f"{root}/v={nxt}")
+        fs.rename(src, dst)
+        return spark.read.parquet(f"{root}/v={nxt}").count()
+    raise RuntimeError(f"could not commit to {root} after {attempts} attempts")
