@@ -261,7 +261,7 @@ def load_event_batches(spark: SparkSession, rows: DataFrame, path: str) -> dict:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the input tables.
 
-LOCAL_DAY_SQL = "CAST(make_timestamp(epoch_us({col}) + 32400000000) AS DATE)"
+_LOCAL_DAY = "CAST(make_timestamp(epoch_us({col}) + 32400000000) AS DATE)"
 
 DEDUPED_EVENTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
@@ -280,13 +280,13 @@ FROM ({DEDUPED_EVENTS_SQL}) GROUP BY dt
 PARTITION_DAY_DERIVE_SQL = f"""
 SELECT DISTINCT event_id, received_at,
   CAST(make_timestamp(epoch_us(coalesce(received_at, occurred_at))) AS DATE) AS utc_day,
-  {LOCAL_DAY_SQL.format(col='coalesce(received_at, occurred_at)')} AS local_day
+  {_LOCAL_DAY.format(col='coalesce(received_at, occurred_at)')} AS local_day
 FROM lake_events
 """
 
 LOCAL_DAY_EVENT_COUNT_SQL = f"""
 WITH days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2026-09-10', DATE '2026-09-16', INTERVAL 1 DAY) t(d)),
-ev AS (SELECT dt, {LOCAL_DAY_SQL.format(col='received_at')} AS ld FROM lake_events)
+ev AS (SELECT dt, {_LOCAL_DAY.format(col='received_at')} AS ld FROM lake_events)
 SELECT day,
   (SELECT count(*) FROM ev WHERE dt = day) AS by_folder,
   (SELECT count(*) FROM ev WHERE ld = day) AS by_time,
@@ -301,7 +301,7 @@ SELECT dt, name, count(*) AS events, sum(amount) AS amount FROM lake_events GROU
 
 FOLDER_BOUNDARY_AUDIT_SQL = f"""
 SELECT dt, local_day, count(*) AS rows FROM (
-  SELECT dt, {LOCAL_DAY_SQL.format(col='received_at')} AS local_day FROM lake_events
+  SELECT dt, {_LOCAL_DAY.format(col='received_at')} AS local_day FROM lake_events
 ) WHERE dt <> local_day AND abs(local_day - dt) <= 1 GROUP BY dt, local_day
 """
 
@@ -340,7 +340,7 @@ SELECT CAST(row_number() OVER (ORDER BY amount DESC NULLS LAST, user_id) AS INTE
 """
 
 PEAK_BURST_SQL = f"""
-WITH a AS (SELECT {LOCAL_DAY_SQL.format(col='received_at')} AS local_day, epoch_us(received_at) AS t FROM lake_events),
+WITH a AS (SELECT {_LOCAL_DAY.format(col='received_at')} AS local_day, epoch_us(received_at) AS t FROM lake_events),
 c AS (
   SELECT local_day, t, count(*) OVER (PARTITION BY local_day ORDER BY t
          RANGE BETWEEN 9999 PRECEDING AND CURRENT ROW) AS cnt FROM a
@@ -354,7 +354,7 @@ _RANK = "list_sort(list({v}))[least(count({v}) - 1, CAST(floor({num} * count({v}
 
 INGEST_LAG_PROFILE_SQL = f"""
 WITH l AS (
-  SELECT device, {LOCAL_DAY_SQL.format(col='received_at')} AS local_day,
+  SELECT device, {_LOCAL_DAY.format(col='received_at')} AS local_day,
          CAST(trunc((epoch_us(received_at) - epoch_us(occurred_at)) / 1000) AS BIGINT) AS lag_ms
   FROM ({DEDUPED_EVENTS_SQL})
 )

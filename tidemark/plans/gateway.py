@@ -279,7 +279,7 @@ _ENVELOPE = ("length(json_object('insertId', insert_id, 'eventType', event_type,
              "+ length(',\"schemaVersion\":') + length(TRY_CAST(TRY_CAST(schema_version AS DOUBLE) AS BIGINT)::VARCHAR) "
              "+ length(',\"payload\":') + length(coalesce(payload, 'null')) + 1")
 
-STRICT_REASON_SQL = f"""
+_STRICT_REASON = f"""
 CASE
   WHEN NOT coalesce(regexp_full_match(insert_id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-4[0-9a-fA-F]{{3}}-[89abAB][0-9a-fA-F]{{3}}-[0-9a-fA-F]{{12}}'), false) THEN 'insert_id'
   WHEN event_type IS NULL OR event_type = '' OR {_UNITS.format(c='event_type')} > 64 THEN 'event_type'
@@ -291,7 +291,7 @@ CASE
 END
 """
 
-TRAFFIC_REASON_SQL = """
+_TRAFFIC_REASON = """
 CASE
   WHEN coalesce(regexp_matches(user_agent, '(?i)(bot|crawler|spider|headless)'), false) THEN 'bot'
   WHEN NOT coalesce(origin IN ('https://example.com', 'https://www.example.com'), false) THEN 'origin'
@@ -300,7 +300,7 @@ END
 
 STRICT_EVENT_VALIDATION_SQL = f"""
 SELECT request_id, seq, r IS NULL AS valid, r AS reason FROM (
-  SELECT request_id, seq, {STRICT_REASON_SQL} AS r FROM gateway_intake)
+  SELECT request_id, seq, {_STRICT_REASON} AS r FROM gateway_intake)
 """
 
 MINIMAL_EVENT_VALIDATION_SQL = f"""
@@ -313,11 +313,11 @@ SELECT request_id, seq, insert_id AS event_id, r IS NULL AS accepted, r AS reaso
 """
 
 TRAFFIC_FILTER_SQL = f"""
-SELECT request_id, seq, {TRAFFIC_REASON_SQL} AS reason FROM gateway_intake WHERE producer_type = 'client'
+SELECT request_id, seq, {_TRAFFIC_REASON} AS reason FROM gateway_intake WHERE producer_type = 'client'
 """
 
 DEVICE_QUOTA_SQL = f"""
-WITH c AS (SELECT *, {STRICT_REASON_SQL} AS strict FROM gateway_intake WHERE producer_type = 'client'),
+WITH c AS (SELECT *, {_STRICT_REASON} AS strict FROM gateway_intake WHERE producer_type = 'client'),
 u AS (
   SELECT *, least(100, coalesce(sum(CASE WHEN strict IS NULL THEN 1 ELSE 0 END) OVER (
       PARTITION BY device_id ORDER BY request_at, request_id, seq
@@ -327,10 +327,10 @@ SELECT request_id, seq, device_id, r IS NULL AS accepted, r AS reason, used FROM
   SELECT *, CASE WHEN used >= 100 THEN 'quota' ELSE strict END AS r FROM u)
 """
 
-SCREENED_SQL = f"""
+SCREENED_INTAKE_SQL = f"""
 WITH c AS (
-  SELECT *, CASE WHEN producer_type <> 'server' THEN {TRAFFIC_REASON_SQL} END AS traffic,
-            CASE WHEN producer_type <> 'server' THEN {STRICT_REASON_SQL} END AS strict
+  SELECT *, CASE WHEN producer_type <> 'server' THEN {_TRAFFIC_REASON} END AS traffic,
+            CASE WHEN producer_type <> 'server' THEN {_STRICT_REASON} END AS strict
   FROM gateway_intake),
 q AS (
   SELECT request_id, seq, least(100, coalesce(sum(CASE WHEN strict IS NULL THEN 1 ELSE 0 END) OVER (
@@ -348,7 +348,7 @@ LATERAL (SELECT CASE WHEN producer_type = 'server' THEN NULL
 
 GATEWAY_INGEST_SQL = f"""
 SELECT request_id, seq, insert_id, accepted, reason, event_time, received_at_ts AS received_at
-FROM ({SCREENED_SQL})
+FROM ({SCREENED_INTAKE_SQL})
 """
 
 ENVELOPE_STAMPING_SQL = f"""
@@ -361,7 +361,7 @@ FROM gateway_intake
 REJECTION_REASON_COUNTS_SQL = f"""
 SELECT CAST(make_timestamp(epoch_us(request_at) + 32400000000) AS DATE) AS local_day, reason,
        count(*) AS rows, count(DISTINCT request_id) AS requests
-FROM ({SCREENED_SQL}) GROUP BY ALL
+FROM ({SCREENED_INTAKE_SQL}) GROUP BY ALL
 """
 
 INTAKE_TO_LAKE_SQL = f"""
@@ -372,7 +372,7 @@ FROM (
       PARTITION BY coalesce(insert_id, ''), CASE WHEN insert_id IS NULL THEN request_id END,
                    CASE WHEN insert_id IS NULL THEN seq END
       ORDER BY request_at, request_id, seq) AS rn
-  FROM ({SCREENED_SQL}) WHERE accepted
+  FROM ({SCREENED_INTAKE_SQL}) WHERE accepted
 ) WHERE rn = 1
 """
 

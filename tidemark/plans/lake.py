@@ -6,11 +6,13 @@ from what it wrote, so the answer checks the written files themselves.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.calendar import local_day_range, ts_literal
 from tidemark.session import scratch_dir
 from tidemark.sources.footprint import footprint
 from tidemark.sources.lake import LAYOUTS, append_hourly, read_layout, rewrite_days, write_layout
@@ -58,6 +60,23 @@ def scan_one_day(spark: SparkSession, path: str, day) -> DataFrame:
     return scan_day_copy(spark, path).where(F.col("dt") == F.lit(day))
 
 
+def local_day_rows(spark: SparkSession, path: str, day, form: str = "widened") -> DataFrame:
+    """Rows of local ``day`` from a day-folder copy, read one of four ways.
+
+    ``folder``: the day's folder; ``time``: receive time within the local day;
+    ``both``: both tests; ``widened``: the neighbouring folders, then the time
+    test.  The folder forms filter the partition column with constants, so only
+    those folders are opened; ``time`` must open every folder.
+    """
+    start, end = local_day_range(day, day)
+    in_time = (F.col("received_at") >= ts_literal(start)) & (F.col("received_at") < ts_literal(end))
+    on_day = F.col("dt") == F.lit(day)
+    near = F.col("dt").between(F.lit(day - dt.timedelta(days=1)), F.lit(day + dt.timedelta(days=1)))
+    rows = spark.read.parquet(path)
+    test = {"folder": on_day, "time": in_time, "both": on_day & in_time, "widened": near & in_time}[form]
+    return rows.where(test)
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 

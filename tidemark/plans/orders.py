@@ -128,7 +128,8 @@ def apply_change_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
     and update set the row to the after image, delete removes it.
     """
     last = first_per_key(batch, ["order_id"], [F.col("seq").desc()])
-    kept = state.join(last.select("order_id"), "order_id", "left_anti")
+    keys = last.select(F.col("order_id").alias("_changed"))
+    kept = state.join(keys, state["order_id"].eqNullSafe(keys["_changed"]), "left_anti")
     return kept.unionByName(last.where(~F.col("deleted")).select(*ORDER_COLUMNS))
 
 
@@ -305,7 +306,7 @@ SELECT order_id, user_id, status, amount, created_at, updated_at FROM (
 ) WHERE rn = 1 AND NOT deleted
 """
 
-DUMP_ORDERS_SQL = """
+_DUMP_ORDERS = """
 SELECT DISTINCT order_id, user_id, status, amount, created_at, updated_at FROM order_dump
 """
 
@@ -329,7 +330,7 @@ VIEWER_REVENUE_SQL = _viewer_revenue_sql(CURRENT_ORDERS_SQL)
 
 SNAPSHOT_STALENESS_SQL = f"""
 WITH cur AS ({_viewer_revenue_sql(CURRENT_ORDERS_SQL)}),
-old AS ({_viewer_revenue_sql(DUMP_ORDERS_SQL)})
+old AS ({_viewer_revenue_sql(_DUMP_ORDERS)})
 SELECT cur.dt, old.paid_orders AS stale_orders, cur.paid_orders AS current_orders,
        old.amount AS stale_amount, cur.amount AS current_amount,
        old.amount - cur.amount AS gap,
@@ -373,6 +374,8 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, order_id, created_at, status, amo
 ) WHERE rank <= 20
 """
 
+ORDER_STATE_UPSERT_SQL = CURRENT_ORDERS_SQL
+
 ORDER_STATUS_COUNTS_SQL = f"""
 SELECT status, count(*) AS orders FROM ({CURRENT_ORDERS_SQL}) GROUP BY status
 """
