@@ -33,7 +33,8 @@ def count_descending_pairs(df: DataFrame, group_col: str, order_col: str, value_
                       F.col(value_col).alias("_v"))
               .where(F.col("_g").isNotNull() & F.col("_o").isNotNull() & F.col("_v").isNotNull()))
     by_group = Window.partitionBy("_g")
-    ranked = (rows.withColumn("_r", F.row_number().over(by_group.orderBy("_o")) - 1)
+    # Equal orders rank by ascending value, so two rows with the same order never count.
+    ranked = (rows.withColumn("_r", F.row_number().over(by_group.orderBy("_o", "_v")) - 1)
                   .withColumn("_n", F.count(F.lit(1)).over(by_group))
                   .where(F.col("_n") > 1))
     checkpoint_root(df.sparkSession)
