@@ -18,17 +18,18 @@ never the group's pairs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
-
 
 def count_descending_pairs(df: DataFrame, group_col: str, order_col: str, value_col: str,
                            out_col: str = "pairs") -> DataFrame:
-    """Per group with at least one pair: the number of inversions, as ``out_col``."""
+    """Per group with at least one pair: the number of inversions, as ``out_col``.
+
+    All levels are handled in one pass: each row is copied once per level its
+    group reaches (``ceil(log2 n)`` copies), then one aggregation and one window
+    count every level's pairs together.
+    """
     rows = (df.select(F.col(group_col).alias("_g"), F.col(order_col).alias("_o"),
                       F.col(value_col).alias("_v"))
               .where(F.col("_g").isNotNull() & F.col("_o").isNotNull() & F.col("_v").isNotNull()))
@@ -37,25 +38,16 @@ def count_descending_pairs(df: DataFrame, group_col: str, order_col: str, value_
     ranked = (rows.withColumn("_r", F.row_number().over(by_group.orderBy("_o", "_v")) - 1)
                   .withColumn("_n", F.count(F.lit(1)).over(by_group))
                   .where(F.col("_n") > 1))
-    checkpoint_root(df.sparkSession)
-    ranked = ranked.checkpoint(eager=True)
-    largest = ranked.agg(F.max("_n")).first()[0] or 0
-    levels = []
-    level = 0
-    while (1 << level) < largest:
-        size = 1 << level
-        part = (ranked.where(F.col("_n") > size)
-                      .select("_g", F.shiftright("_r", level + 1).alias("_blk"),
-                              (F.shiftright("_r", level) % 2).alias("_half"), "_v"))
-        hist = part.groupBy("_g", "_blk", "_v").agg(
-            F.sum(F.when(F.col("_half") == 0, 1).otherwise(0)).alias("_left"),
-            F.sum(F.when(F.col("_half") == 1, 1).otherwise(0)).alias("_right"))
-        above = Window.partitionBy("_g", "_blk").orderBy(F.col("_v").desc()).rowsBetween(
-            Window.unboundedPreceding, -1)
-        counted = hist.withColumn("_greater", F.coalesce(F.sum("_left").over(above), F.lit(0)))
-        levels.append(counted.select("_g", (F.col("_right") * F.col("_greater")).alias("_p")))
-        level += 1
-    if not levels:
-        return ranked.select(F.col("_g").alias(group_col), F.lit(0).cast("long").alias(out_col)).where(F.lit(False))
-    pairs = reduce(DataFrame.unionAll, levels).groupBy("_g").agg(F.sum("_p").cast("long").alias(out_col))
+    levels = F.ceil(F.log2(F.col("_n"))).cast("int")
+    copies = ranked.withColumn("_lvl", F.explode(F.sequence(F.lit(0), levels - 1)))
+    blocks = copies.select(
+        "_g", "_lvl", F.expr("shiftright(_r, _lvl + 1)").alias("_blk"),
+        (F.expr("shiftright(_r, _lvl)") % 2).alias("_half"), "_v")
+    hist = blocks.groupBy("_g", "_lvl", "_blk", "_v").agg(
+        F.count_if(F.col("_half") == 0).alias("_left"),
+        F.count_if(F.col("_half") == 1).alias("_right"))
+    above = Window.partitionBy("_g", "_lvl", "_blk").orderBy(F.col("_v").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    counted = hist.withColumn("_greater", F.coalesce(F.sum("_left").over(above), F.lit(0)))
+    pairs = (counted.groupBy("_g").agg(F.sum(F.col("_right") * F.col("_greater")).cast("long").alias(out_col)))
     return pairs.where(F.col(out_col) > 0).withColumnRenamed("_g", group_col)
