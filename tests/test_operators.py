@@ -131,3 +131,17 @@ def test_first_per_key(spark):
     df = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2), (None, 5), (None, 4)], "k string, t int")
     got = {r["k"]: r["t"] for r in first_per_key(df, ["k"], [F.col("t").asc()]).collect()}
     assert got == {"a": 1, "b": 2, None: 4}
+
+
+def test_descending_pairs_large_group_path(spark):
+    rnd = random.Random(9)
+    rows = [("hot", rnd.randint(0, 3000), rnd.randint(0, 30)) for _ in range(400)]
+    rows += [("small", i, 10 - i) for i in range(5)] + [("small", 2, 3)]
+    df = spark.createDataFrame(rows, "u string, id long, amount int")
+    got = {r["u"]: r["pairs"] for r in count_descending_pairs(df, "u", "id", "amount",
+                                                              small_group_rows=50).collect()}
+    want = {}
+    for u in ("hot", "small"):
+        items = [(i, a) for g, i, a in rows if g == u]
+        want[u] = sum(1 for x in items for y in items if x[0] < y[0] and x[1] > y[1])
+    assert got == want

@@ -10,10 +10,11 @@ values are counted per half (a partial aggregate), and a running sum over the
 block's values in descending order tells each right-half value how many
 left-half values exceed it.  Every pair is counted at exactly one level.
 
-Work per level is one aggregation and one window over at most the rows of the
-groups large enough to reach that level, so the total work is
-``O(sum n log n)``; a window partition holds the distinct values of one block,
-never the group's pairs.
+Rows are copied once per level their group reaches and all levels are counted
+together, so the total work is ``O(sum n log n)``; a window partition holds
+the distinct values of one block, never the group's pairs.  Small groups find
+their blocks from a rank within the group; large groups from the bits of the
+order value, so no task sorts a hot group.
 """
 
 from __future__ import annotations
@@ -21,33 +22,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import broadcast_if_small
 
-def count_descending_pairs(df: DataFrame, group_col: str, order_col: str, value_col: str,
-                           out_col: str = "pairs") -> DataFrame:
-    """Per group with at least one pair: the number of inversions, as ``out_col``.
 
-    All levels are handled in one pass: each row is copied once per level its
-    group reaches (``ceil(log2 n)`` copies), then one aggregation and one window
-    count every level's pairs together.
+SMALL_GROUP_ROWS = 1 << 16
+
+
+def _rank_blocks(rows: DataFrame) -> DataFrame:
+    """Level, block and half of each row of a bounded group, from its rank by order.
+
+    Equal orders rank by ascending value, so two rows with the same order never
+    count.  A group of ``n`` rows needs ``ceil(log2 n)`` levels.
     """
-    rows = (df.select(F.col(group_col).alias("_g"), F.col(order_col).alias("_o"),
-                      F.col(value_col).alias("_v"))
-              .where(F.col("_g").isNotNull() & F.col("_o").isNotNull() & F.col("_v").isNotNull()))
     by_group = Window.partitionBy("_g")
-    # Equal orders rank by ascending value, so two rows with the same order never count.
     ranked = (rows.withColumn("_r", F.row_number().over(by_group.orderBy("_o", "_v")) - 1)
                   .withColumn("_n", F.count(F.lit(1)).over(by_group))
                   .where(F.col("_n") > 1))
     levels = F.ceil(F.log2(F.col("_n"))).cast("int")
     copies = ranked.withColumn("_lvl", F.explode(F.sequence(F.lit(0), levels - 1)))
-    blocks = copies.select(
-        "_g", "_lvl", F.expr("shiftright(_r, _lvl + 1)").alias("_blk"),
-        (F.expr("shiftright(_r, _lvl)") % 2).alias("_half"), "_v")
+    return copies.select("_g", "_lvl", F.expr("shiftright(_r, _lvl + 1)").alias("_blk"),
+                         (F.expr("shiftright(_r, _lvl)") % 2).alias("_half"), "_v")
+
+
+def _bit_blocks(rows: DataFrame, span: DataFrame) -> DataFrame:
+    """Level, block and half of each row of a large group, from the bits of its order.
+
+    A pair is counted at the highest bit where the two (non-negative) orders
+    differ, so no numbering, and no per-group sort, is needed.  Rows with equal
+    orders share every bit and never pair.
+    """
+    keyed = rows.join(span, "_g")
+    levels = F.greatest(F.lit(1), F.ceil(F.log2(F.col("_hi") - F.col("_lo") + 1)).cast("int"))
+    base = F.col("_o") - F.col("_lo")
+    copies = keyed.withColumn("_off", base).withColumn("_lvl", F.explode(F.sequence(F.lit(0), levels - 1)))
+    return copies.select("_g", "_lvl", F.expr("shiftright(_off, _lvl + 1)").alias("_blk"),
+                         (F.expr("shiftright(_off, _lvl)") % 2).alias("_half"), "_v")
+
+
+def count_descending_pairs(df: DataFrame, group_col: str, order_col: str, value_col: str,
+                           out_col: str = "pairs", small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+    """Per group with at least one pair: the number of inversions, as ``out_col``.
+
+    ``order_col`` must be a whole number.  Groups of at most ``small_group_rows``
+    rows are numbered by order within the group; larger groups (at most
+    ``rows / small_group_rows`` of them, so their list is small and is
+    broadcast) use the bits of the order itself, so no single task ever sorts
+    a large group.  All levels are then counted in one aggregation and one
+    window.
+    """
+    rows = (df.select(F.col(group_col).alias("_g"), F.col(order_col).cast("long").alias("_o"),
+                      F.col(value_col).alias("_v"))
+              .where(F.col("_g").isNotNull() & F.col("_o").isNotNull() & F.col("_v").isNotNull()))
+    large = (rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"), F.min("_o").alias("_lo"),
+                                    F.max("_o").alias("_hi"))
+                 .where(F.col("_size") > small_group_rows).select("_g", "_lo", "_hi"))
+    large, _ = broadcast_if_small(large)
+    blocks = _rank_blocks(rows.join(large, "_g", "left_anti")).unionByName(_bit_blocks(rows, large))
     hist = blocks.groupBy("_g", "_lvl", "_blk", "_v").agg(
         F.count_if(F.col("_half") == 0).alias("_left"),
         F.count_if(F.col("_half") == 1).alias("_right"))
     above = Window.partitionBy("_g", "_lvl", "_blk").orderBy(F.col("_v").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     counted = hist.withColumn("_greater", F.coalesce(F.sum("_left").over(above), F.lit(0)))
-    pairs = (counted.groupBy("_g").agg(F.sum(F.col("_right") * F.col("_greater")).cast("long").alias(out_col)))
+    pairs = counted.groupBy("_g").agg(F.sum(F.col("_right") * F.col("_greater")).cast("long").alias(out_col))
     return pairs.where(F.col(out_col) > 0).withColumnRenamed("_g", group_col)
