@@ -96,3 +96,11 @@ def test_text_checks(spark):
     assert got[2:] == [None] * 6
     units = [r[0] for r in one_column(spark, ["abc", "한글", "a😀", None], "string").select(utf16_length("v")).collect()]
     assert units == [3, 2, 3, None]
+
+
+def test_payload_amount_types(spark):
+    from tidemark.plans.events import payload_amount
+    payloads = ['{"amount":123}', '{"amount":"456"}', '{"amount":"-5"}', '{"amount":-7}', '{"amount":12.5}',
+                '{"amount":1200.0}', '{"x":1}', '{bad', None, '{"amount":null}', '{"amount":"12a"}']
+    got = [r[0] for r in one_column(spark, payloads, "string").select(payload_amount(F.col("v"))).collect()]
+    assert got == [123, 456, None, -7, None, 1200, None, None, None, None, None]

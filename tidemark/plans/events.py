@@ -134,9 +134,20 @@ def durations_with_alias(deduped: DataFrame) -> DataFrame:
 
 
 def payload_amount(payload) -> F.Column:
-    """Whole-number ``amount`` of a JSON payload, whether a number or a digit string."""
-    raw = F.get_json_object(payload, "$.amount")
-    return F.when(F.coalesce(raw.rlike(r"^-?[0-9]+$"), F.lit(False)), raw.try_cast("long"))
+    """Whole-number ``amount`` of a JSON payload: a JSON whole number, or a string of digits.
+
+    The payload is parsed as a variant, whose type tells a quoted ``"42"`` from
+    the number ``42``; other values (fractions, text, null, no field, bad JSON)
+    give null.
+    """
+    v = F.try_parse_json(payload)
+    kind = F.schema_of_variant(F.try_variant_get(v, "$.amount", "variant"))
+    text = F.try_variant_get(v, "$.amount", "string")
+    number = F.try_variant_get(v, "$.amount", "double")
+    whole = F.coalesce(number == F.floor(number), F.lit(False))
+    return (F.when((kind == "STRING") & F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False)), text.try_cast("long"))
+             .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$.amount", "bigint"))
+             .when((kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) & whole, number.cast("long")))
 
 
 def retyped_amounts(deduped: DataFrame) -> DataFrame:
@@ -372,8 +383,18 @@ SELECT event_id, dt, coalesce(duration_ms, dwell_ms) AS duration_ms FROM ({DEDUP
 
 RETYPE_DRIFT_READ_SQL = f"""
 WITH p AS (
-  SELECT dt, CASE WHEN regexp_full_match(json_extract_string(payload, '$.amount'), '-?[0-9]+')
-                  THEN TRY_CAST(json_extract_string(payload, '$.amount') AS BIGINT) END AS a
+  SELECT dt,
+    CASE WHEN NOT coalesce(json_valid(payload), false) THEN NULL
+         WHEN json_type(payload, '$.amount') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(payload, '$.amount'), '[0-9]+')
+           THEN TRY_CAST(json_extract_string(payload, '$.amount') AS BIGINT)
+         WHEN json_type(payload, '$.amount') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract_string(payload, '$.amount') AS BIGINT)
+         WHEN json_type(payload, '$.amount') = 'DOUBLE'
+              AND CAST(json_extract_string(payload, '$.amount') AS DOUBLE)
+                  = floor(CAST(json_extract_string(payload, '$.amount') AS DOUBLE))
+           THEN CAST(CAST(json_extract_string(payload, '$.amount') AS DOUBLE) AS BIGINT)
+    END AS a
   FROM ({DEDUPED_EVENTS_SQL}) WHERE name = 'purchase'
 )
 SELECT dt, count(*) AS purchases, count(a) AS with_amount, count(*) - count(a) AS unparsed,

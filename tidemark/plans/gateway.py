@@ -102,24 +102,27 @@ def minimal_reason() -> Column:
 # Building blocks
 
 def screen(rows: DataFrame, quota: int = DEVICE_QUOTA) -> DataFrame:
-    """Every intake row with ``accepted``, ``reason``, ``event_time`` and ``received_at``."""
+    """Every intake row with ``accepted``, ``reason``, ``event_time`` and ``received_at``.
+
+    Only client rows that pass the request checks compete for quota, so they
+    alone count as valid for it; ``used`` is computed on every row in place,
+    with no join back.
+    """
     checked = rows.withColumn("_traffic", F.when(~is_server(), traffic_reason())) \
                   .withColumn("_strict", F.when(~is_server(), strict_reason()))
-    candidates = checked.where(~is_server() & F.col("_traffic").isNull()) \
-                        .withColumn("_valid", F.col("_strict").isNull())
-    quota_rows = with_quota(candidates, "device_id", ARRIVAL_ORDER, "_valid", quota) \
-        .select("request_id", "seq", (F.col("used") >= quota).alias("_over"))
-    out = checked.join(quota_rows, ["request_id", "seq"], "left")
+    candidate = ~is_server() & F.col("_traffic").isNull()
+    counted = with_quota(checked.withColumn("_valid", candidate & F.col("_strict").isNull()),
+                         "device_id", ARRIVAL_ORDER, "_valid", quota)
     reason = (F.when(is_server(), F.lit(None).cast("string"))
                .when(F.col("_traffic").isNotNull(), F.col("_traffic"))
-               .when(F.coalesce(F.col("_over"), F.lit(False)), F.lit("quota"))
+               .when(F.col("used") >= quota, F.lit("quota"))
                .otherwise(F.col("_strict")))
     event_time = F.when(is_server(), F.col("request_at")).otherwise(parse_instant(F.col("occurred_at")))
-    return (out.withColumn("reason", reason)
-               .withColumn("accepted", F.col("reason").isNull())
-               .withColumn("event_time", event_time)
-               .withColumn("received_at", F.col("request_at"))
-               .drop("_traffic", "_strict", "_over"))
+    return (counted.withColumn("reason", reason)
+                   .withColumn("accepted", F.col("reason").isNull())
+                   .withColumn("event_time", event_time)
+                   .withColumn("received_at", F.col("request_at"))
+                   .drop("_traffic", "_strict", "_valid", "used"))
 
 
 def quota_outcomes(rows: DataFrame, quota: int = DEVICE_QUOTA) -> DataFrame:
