@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.calendar import local_day
 from tidemark.operators.dedupe import first_per_key
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.plans.gateway import ARRIVAL_ORDER, DEVICE_QUOTA, is_server, strict_reason, traffic_reason
 from tidemark.plans.orders import ORDER_COLUMNS, land_changes
 from tidemark.session import ship_by_value
@@ -133,6 +134,16 @@ def write_tool_rows(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").parquet(folder)
 
 
+def _tool_ids(spark: SparkSession, tool: str, batch_id: int) -> DataFrame | None:
+    """Event ids the tool holds from other batches, or None before its first write."""
+    try:
+        return spark.read.parquet(tool).where(F.col("batch") != batch_id).select("event_id")
+    except Exception as missing:  # the tool folder does not exist yet
+        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
+            return None
+        raise
+
+
 def dual_write(stream: DataFrame, lake: str, tool: str, failures: str, checkpoint: str,
                tool_writer: Callable[[DataFrame, str], None] = write_tool_rows,
                trigger: dict = EVERY_TEN_SECONDS) -> StreamingQuery:
@@ -141,22 +152,29 @@ def dual_write(stream: DataFrame, lake: str, tool: str, failures: str, checkpoin
     The lake write comes first; a tool failure is recorded under ``failures``
     and does not undo it or fail the batch.  Both writes overwrite their batch
     folder, and the tool skips ids it already holds from other batches, so a
-    replayed batch writes nothing twice.
+    replayed batch writes nothing twice.  That check broadcasts the batch's ids
+    (a trigger's worth, size-checked) and semi-joins the tool's id column, so
+    the tool table is scanned but never shuffled.
     """
     spark = stream.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("dt").withColumn("dt", local_day("received_at"))
-        rows.write.mode("overwrite").partitionBy("dt").parquet(_batch_folder(lake, batch_id))
+        rows = batch.drop("dt").withColumn("dt", local_day("received_at")).persist()
+        try:
+            rows.write.mode("overwrite").partitionBy("dt").parquet(_batch_folder(lake, batch_id))
+            _to_tool(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _to_tool(rows: DataFrame, batch_id: int) -> None:
         try:
             funnel = first_per_key(rows.where(F.col("name").isin(*FUNNEL_NAMES)), ["event_id"],
                                    [F.col("received_at").asc()])
-            try:
-                held = spark.read.parquet(tool).where(F.col("batch") != batch_id).select("event_id")
-                funnel = funnel.join(held, "event_id", "left_anti")
-            except Exception as missing:  # no tool rows yet
-                if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                    raise
+            held = _tool_ids(spark, tool, batch_id)
+            if held is not None:
+                ids, _ = broadcast_if_small(funnel.select("event_id"))
+                seen = held.join(ids, "event_id", "left_semi")
+                funnel = funnel.join(seen, "event_id", "left_anti")
             tool_writer(funnel, _batch_folder(tool, batch_id))
         except Exception as failure:  # the tool is down: count it, keep the lake write
             spark.createDataFrame([(batch_id, str(failure)[:1000])], "batch_id long, error string") \
