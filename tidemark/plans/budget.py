@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import local_day_range, ts_literal
+from tidemark.functions.calendar import local_day, local_day_range, ts_literal
 from tidemark.operators.joins import join_at_least
 from tidemark.session import scratch_dir
 from tidemark.sources.commits import commit_append, read_versions
@@ -70,6 +70,31 @@ def backfill(spark: SparkSession, promotions: DataFrame, prices: DataFrame, assi
     return commit_append(spark, table_root, ASSIGNMENT_SCHEMA, new_rows)
 
 
+def overruns(promotions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per budget promotion: consumption, what remains, and the first local day on
+    which running consumption went over the budget (null if it never did).
+
+    Payments are first summed per (benefit, local day), so the running sum is a
+    window over days, not over a hot benefit's payments.
+    """
+    budgets = promotions.where(F.col("kind") == "budget").select("promo_id", "name", "budget")
+    daily = (payments.where(F.col("refunded") == 0)
+                     .groupBy(F.col("benefit_id").alias("promo_id"), local_day("paid_at").alias("day"))
+                     .agg(F.sum("discount").alias("_spent")))
+    running = Window.partitionBy("promo_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = daily.join(budgets.select("promo_id", "budget"), "promo_id") \
+                 .withColumn("_total", F.sum("_spent").over(running))
+    per = daily.groupBy("promo_id").agg(
+        F.sum("_spent").cast("long").alias("_consumed"),
+        F.min(F.when(F.col("_total") > F.col("budget"), F.col("day"))).alias("exhausted_on"))
+    consumed = F.coalesce(F.col("_consumed"), F.lit(0)).cast("long")
+    return (budgets.join(per, "promo_id", "left")
+                   .select("promo_id", "name", "budget", consumed.alias("consumed"),
+                           (F.col("budget") - consumed).alias("remaining"),
+                           F.coalesce(consumed > F.col("budget"), F.lit(False)).alias("over_budget"),
+                           "exhausted_on"))
+
+
 def duplicate_assignments(assigned: DataFrame) -> DataFrame:
     per = assigned.groupBy("condition_id").agg(F.count(F.lit(1)).alias("rows"),
                                                F.count_distinct("product_id").alias("distinct_pairs"))
@@ -103,6 +128,10 @@ def eligibility_backfill(spark: SparkSession, root: str) -> DataFrame:
     return eligible_pairs(promotions, prices).join(added, ["condition_id", "product_id"], "left_semi")
 
 
+def budget_overrun(spark: SparkSession, root: str) -> DataFrame:
+    return overruns(read_table(spark, root, "promotions"), read_table(spark, root, "payments"))
+
+
 def assignment_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_assignments(read_table(spark, root, "promo_assignments"))
 
@@ -133,6 +162,21 @@ WHERE c.kind = 'eligibility'
                   WHERE a.condition_id = c.promo_id AND a.product_id = x.product_id)
 """
 
+BUDGET_OVERRUN_SQL = """
+WITH b AS (SELECT promo_id, name, budget FROM promotions WHERE kind = 'budget'),
+d AS (
+  SELECT benefit_id AS promo_id, CAST(make_timestamp(epoch_us(paid_at) + 32400000000) AS DATE) AS day,
+         sum(discount) AS spent
+  FROM payments WHERE refunded = 0 GROUP BY ALL),
+r AS (SELECT d.*, b.budget, sum(spent) OVER (PARTITION BY d.promo_id ORDER BY day) AS total
+      FROM d JOIN b USING (promo_id)),
+p AS (SELECT promo_id, sum(spent) AS consumed, min(CASE WHEN total > budget THEN day END) AS exhausted_on
+      FROM r GROUP BY promo_id)
+SELECT b.promo_id, b.name, b.budget, coalesce(consumed, 0) AS consumed, b.budget - coalesce(consumed, 0) AS remaining,
+       coalesce(coalesce(consumed, 0) > b.budget, false) AS over_budget, exhausted_on
+FROM b LEFT JOIN p USING (promo_id)
+"""
+
 ASSIGNMENT_DUPLICATE_AUDIT_SQL = """
 WITH per AS (
   SELECT condition_id, count(*) AS rows, count(DISTINCT product_id) AS distinct_pairs

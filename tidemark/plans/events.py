@@ -109,6 +109,16 @@ def item_metric(deduped: DataFrame) -> DataFrame:
                                    F.sum(items).cast("long").alias("items"))
 
 
+def conversion(deduped: DataFrame, steps=FUNNEL_NAMES) -> DataFrame:
+    """Per folder day: distinct users at each funnel step and each step's share of the previous one."""
+    users = [F.count_distinct(F.when(F.col("name") == step, F.col("user_id"))).alias(step) for step in steps]
+    out = deduped.where(F.col("user_id").isNotNull()).groupBy("dt").agg(*users)
+    for prev, step in zip(steps, steps[1:]):
+        out = out.withColumn(f"{step}_rate",
+                             F.when(F.col(prev) > 0, F.col(step).cast("double") / F.col(prev).cast("double")))
+    return out
+
+
 def spenders(deduped: DataFrame, k: int = 50) -> DataFrame:
     per_user = (deduped.where(F.col("user_id").isNotNull()).groupBy("user_id")
                        .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount"),
@@ -208,6 +218,10 @@ def payload_item_metric(spark: SparkSession, root: str) -> DataFrame:
     return item_metric(deduped_events(spark, root))
 
 
+def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return conversion(deduped_events(spark, root))
+
+
 def top_spenders(spark: SparkSession, root: str) -> DataFrame:
     return spenders(deduped_events(spark, root))
 
@@ -342,6 +356,21 @@ SELECT dt, count(*) AS rows, count(*) FILTER (WHERE has_item) AS with_item_id,
 FROM v GROUP BY dt
 """
 
+FUNNEL_CONVERSION_SQL = f"""
+SELECT dt, item_view, cart_add, checkout_view, purchase,
+  CASE WHEN item_view > 0 THEN cart_add / item_view END AS cart_add_rate,
+  CASE WHEN cart_add > 0 THEN checkout_view / cart_add END AS checkout_view_rate,
+  CASE WHEN checkout_view > 0 THEN purchase / checkout_view END AS purchase_rate
+FROM (
+  SELECT dt,
+    count(DISTINCT user_id) FILTER (WHERE name = 'item_view') AS item_view,
+    count(DISTINCT user_id) FILTER (WHERE name = 'cart_add') AS cart_add,
+    count(DISTINCT user_id) FILTER (WHERE name = 'checkout_view') AS checkout_view,
+    count(DISTINCT user_id) FILTER (WHERE name = 'purchase') AS purchase
+  FROM ({DEDUPED_EVENTS_SQL}) WHERE user_id IS NOT NULL GROUP BY dt
+)
+"""
+
 TOP_SPENDERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY amount DESC NULLS LAST, user_id) AS INTEGER) AS rank, * FROM (
   SELECT user_id, count(*) AS events, sum(amount) AS amount, count(DISTINCT session_id) AS sessions,
