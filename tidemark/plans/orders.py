@@ -72,39 +72,63 @@ def dump_orders(dump: DataFrame) -> DataFrame:
     return dump.dropDuplicates(["order_id"]).select(*ORDER_COLUMNS)
 
 
-def viewer_revenue_from(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per folder day: distinct checkout viewers, and count and sum of their PAID orders.
+def checkout_viewers(events: DataFrame) -> DataFrame:
+    """Distinct (folder day, user) pairs of checkout views; the busiest user adds one row a day."""
+    return (events.where((F.col("name") == "checkout_view") & F.col("user_id").isNotNull())
+                  .select("dt", "user_id").distinct())
+
+
+def paid_per_user(orders: DataFrame) -> DataFrame:
+    return (orders.where(F.col("status") == "PAID").groupBy("user_id")
+                  .agg(F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount")))
+
+
+def revenue_by_day(events: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Per folder day: viewers, and for each named order source the count and sum of
+    the viewers' PAID orders.
 
-    Orders are aggregated per user first, so the join carries one row per user;
-    viewers are distinct (day, user) pairs, so the busiest user adds one row a day.
+    Orders are aggregated per user first and the sources are joined to the
+    viewers together, so the viewers are built and shuffled once.
     """
     days = events.select("dt").distinct()
-    viewers = (events.where((F.col("name") == "checkout_view") & F.col("user_id").isNotNull())
-                     .select("dt", "user_id").distinct())
-    paid = (orders.where(F.col("status") == "PAID").groupBy("user_id")
-                  .agg(F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount")))
+    viewers = checkout_viewers(events)
+    tagged = None
+    for label, orders in sources.items():
+        part = paid_per_user(orders).withColumn("_source", F.lit(label))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    wide = []
+    for label in sources:
+        mine = F.col("_source") == label
+        wide += [F.sum(F.when(mine, F.col("_orders"))).alias(f"{label}_orders"),
+                 F.sum(F.when(mine, F.col("_amount"))).alias(f"{label}_amount")]
+    if len(sources) == 1:
+        label = next(iter(sources))
+        paid = tagged.select("user_id", F.col("_orders").alias(f"{label}_orders"),
+                             F.col("_amount").alias(f"{label}_amount"))
+    else:
+        paid = tagged.groupBy("user_id").agg(*wide)
+    measures = [c for c in paid.columns if c != "user_id"]
     per_day = (viewers.join(paid, "user_id", "left").groupBy("dt")
-                      .agg(F.count(F.lit(1)).alias("viewers"),
-                           F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("paid_orders"),
-                           F.coalesce(F.sum("_amount"), F.lit(0)).cast("long").alias("amount")))
-    return (days.join(per_day, "dt", "left")
-                .select("dt", F.coalesce("viewers", F.lit(0)).cast("long").alias("viewers"),
-                        F.coalesce("paid_orders", F.lit(0)).cast("long").alias("paid_orders"),
-                        F.coalesce("amount", F.lit(0)).cast("long").alias("amount")))
+                      .agg(F.count(F.lit(1)).alias("viewers"), *[F.sum(c).alias(c) for c in measures]))
+    out = days.join(per_day, "dt", "left")
+    return out.select("dt", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["viewers", *measures]])
+
+
+def viewer_revenue_from(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per folder day: distinct checkout viewers, and count and sum of their PAID orders."""
+    out = revenue_by_day(events, {"current": orders})
+    return out.select("dt", "viewers", F.col("current_orders").alias("paid_orders"),
+                      F.col("current_amount").alias("amount"))
 
 
 def staleness_from(events: DataFrame, current: DataFrame, stale: DataFrame) -> DataFrame:
-    cur = viewer_revenue_from(events, current).select(
-        "dt", F.col("paid_orders").alias("current_orders"), F.col("amount").alias("current_amount"))
-    old = viewer_revenue_from(events, stale).select(
-        "dt", F.col("paid_orders").alias("stale_orders"), F.col("amount").alias("stale_amount"))
+    out = revenue_by_day(events, {"stale": stale, "current": current})
     gap = F.col("stale_amount") - F.col("current_amount")
-    return (old.join(cur, "dt")
-               .select("dt", "stale_orders", "current_orders", "stale_amount", "current_amount",
-                       gap.alias("gap"),
-                       F.when(F.col("current_amount") != 0,
-                              F.lit(100.0) * gap.cast("double") / F.col("current_amount").cast("double"))
-                        .alias("gap_pct")))
+    return out.select("dt", "stale_orders", "current_orders", "stale_amount", "current_amount",
+                      gap.alias("gap"),
+                      F.when(F.col("current_amount") != 0,
+                             F.lit(100.0) * gap.cast("double") / F.col("current_amount").cast("double"))
+                       .alias("gap_pct"))
 
 
 def incremental_from(current: DataFrame, since: dt.datetime) -> DataFrame:
