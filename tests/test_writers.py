@@ -11,7 +11,8 @@ from tests.compare import data_dir
 from tidemark.plans.budget import ASSIGNMENT_SCHEMA, backfill
 from tidemark.plans.events import build_summary, load_event_batches
 from tidemark.plans.gateway import collect_events, land_intake, screen
-from tidemark.plans.orders import current_from, export_snapshot, land_changes, union_dump_and_changes, upsert_order_state
+from tidemark.plans.orders import (current_from, export_snapshot, land_changes, read_order_state,
+                                   union_dump_and_changes, upsert_order_state)
 from tidemark.sources.commits import read_versions
 from tidemark.sources.csv_orders import load_csv_orders
 from tidemark.sources.drift import SchemaMismatch, read_retyped, read_strict, read_with_aliases
@@ -86,14 +87,14 @@ def test_upsert_resumes_after_stop(spark, tmp_path):
     from tidemark.functions.calendar import local_day
     days = sorted(r[0] for r in landed.select(local_day("commit_ts")).distinct().collect())
     root = str(tmp_path / "state")
-    upsert_order_state(spark, dump, landed.where(local_day("commit_ts") <= F.lit(days[1])), root)
-    final = upsert_order_state(spark, dump, landed, root)
-    fresh = upsert_order_state(spark, dump, landed, str(tmp_path / "fresh"))
-    assert bag(spark.read.parquet(final)) == bag(spark.read.parquet(fresh))
+    upsert_order_state(spark, dump, landed.where(local_day("commit_ts") <= F.lit(days[1])), root, bucket_width=50)
+    final = upsert_order_state(spark, dump, landed, root, bucket_width=50)
+    fresh = upsert_order_state(spark, dump, landed, str(tmp_path / "fresh"), bucket_width=50)
+    assert bag(read_order_state(spark, final)) == bag(read_order_state(spark, fresh))
     applied = spark.read.parquet(f"{root}/_applied")
     assert applied.count() == applied.distinct().count() == len(days)
     want = current_from(union_dump_and_changes(dump, landed))
-    assert bag(spark.read.parquet(final).select(*want.columns)) == bag(want)
+    assert bag(read_order_state(spark, final).select(*want.columns)) == bag(want)
 
 
 def test_summary_rebuild_replaces(spark, tmp_path):

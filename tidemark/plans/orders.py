@@ -148,15 +148,19 @@ def extraction_profile(source: str, rows: DataFrame) -> DataFrame:
         F.count_if((F.col("_rows") > 1) & F.col("order_id").isNotNull()).alias("multi_version"))
 
 
-def apply_change_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
+def apply_change_batch(state: DataFrame, batch: DataFrame, keep_deletes: bool = False) -> DataFrame:
     """Merge one batch of landed changes into an order table.
 
     Within a batch only each order's last record (by ``seq``) matters: insert
-    and update set the row to the after image, delete removes it.
+    and update set the row to the after image, delete removes it, or, with
+    ``keep_deletes``, leaves the row with ``deleted`` true.  Applying the same
+    batch twice gives the same table.
     """
     last = first_per_key(batch, ["order_id"], [F.col("seq").desc()])
     keys = last.select(F.col("order_id").alias("_changed"))
     kept = state.join(keys, state["order_id"].eqNullSafe(keys["_changed"]), "left_anti")
+    if keep_deletes:
+        return kept.unionByName(last.select(*ORDER_COLUMNS, "deleted"))
     return kept.unionByName(last.where(~F.col("deleted")).select(*ORDER_COLUMNS))
 
 
@@ -179,50 +183,73 @@ def export_incremental(current: DataFrame, out_root: str, since: dt.datetime,
     return path
 
 
-def upsert_order_state(spark: SparkSession, dump: DataFrame, landed: DataFrame, state_root: str) -> str:
+STATE_BUCKET_WIDTH = 100_000
+
+
+def _with_bucket(df: DataFrame, width: int) -> DataFrame:
+    return df.withColumn("bucket", F.floor(F.col("order_id") / F.lit(width)).cast("long"))
+
+
+def upsert_order_state(spark: SparkSession, dump: DataFrame, landed: DataFrame, state_root: str,
+                       bucket_width: int = STATE_BUCKET_WIDTH) -> str:
     """Apply landed changes to the order table one local day of commits at a time.
 
-    Each batch writes a new version of the table under ``state_root/batch=<day>``
-    and then records the day in ``state_root/_applied``; a restart resumes after
-    the last recorded day and never reapplies one.  Returns the latest version.
+    The table lives at ``state_root/current``, partitioned into order-id ranges
+    (``bucket``).  A day's batch rewrites only the ranges it touches: their rows
+    are read with a semi-join on ``bucket`` (so other ranges are pruned),
+    merged with the batch, staged, and swapped in with a dynamic partition
+    overwrite.  Deleted orders stay as rows with ``deleted`` true, so a touched
+    range is never empty; ``read_order_state`` hides them.  After each day the
+    day is recorded in ``state_root/_applied``; a restart resumes after the
+    last recorded day.  Applying a day twice gives the same table, so a stop
+    half way through a swap is repaired by the rerun.  Returns the table path.
     """
     root = state_root.rstrip("/")
+    current = f"{root}/current"
     days = [r[0] for r in landed.select(local_day("commit_ts").alias("d")).distinct().orderBy("d").collect()]
     applied = _applied_batches(spark, root)
-    if applied:
-        current_path = f"{root}/batch={applied[-1].isoformat()}"
-    else:
-        current_path = f"{root}/batch=initial"
-        if "initial" not in _written_versions(spark, root):
-            dump_orders(dump).write.mode("overwrite").parquet(current_path)
+    if not applied and not _exists(spark, f"{root}/_initial"):
+        start = dump_orders(dump).withColumn("deleted", F.lit(False))
+        _with_bucket(start, bucket_width).write.mode("overwrite").partitionBy("bucket").parquet(current)
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{root}/_initial")
     for day in days:
         if applied and day <= applied[-1]:
             continue
-        batch = landed.where(local_day("commit_ts") == F.lit(day))
-        state = spark.read.parquet(current_path)
-        next_path = f"{root}/batch={day.isoformat()}"
-        apply_change_batch(state, batch).write.mode("overwrite").parquet(next_path)
+        batch = _with_bucket(landed.where(local_day("commit_ts") == F.lit(day)), bucket_width)
+        touched = batch.select(F.col("bucket").alias("_touched")).distinct()
+        state = spark.read.parquet(current)
+        state = state.join(touched, state["bucket"].eqNullSafe(touched["_touched"]), "left_semi")
+        merged = _with_bucket(apply_change_batch(state.drop("bucket"), batch.drop("bucket"), keep_deletes=True),
+                              bucket_width)
+        staging = f"{root}/_staging/{day.isoformat()}"
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("bucket").parquet(current))
         spark.createDataFrame([(day,)], "batch_day date").write.mode("append").parquet(f"{root}/_applied")
-        current_path = next_path
-    return current_path
+    return current
+
+
+def read_order_state(spark: SparkSession, path: str) -> DataFrame:
+    """The live order table kept by ``upsert_order_state``."""
+    return spark.read.parquet(path).where(~F.col("deleted")).select(*ORDER_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:  # nothing written there yet
+        return False
 
 
 def _applied_batches(spark: SparkSession, root: str) -> list[dt.date]:
     try:
-        rows = spark.read.parquet(f"{root}/_applied").orderBy("batch_day").collect()
+        rows = spark.read.parquet(f"{root}/_applied").distinct().orderBy("batch_day").collect()
     except Exception:  # no batch applied yet
         return []
     return [r[0] for r in rows]
 
 
-def _written_versions(spark: SparkSession, root: str) -> set[str]:
-    try:
-        spark.read.parquet(f"{root}/batch=initial").schema
-        return {"initial"}
-    except Exception:  # nothing written yet
-        return set()
-
-
 # ---------------------------------------------------------------------------
 # Jobs over the input tables (spark, root) -> DataFrame
 
@@ -296,7 +323,7 @@ def order_status_counts(spark: SparkSession, root: str) -> DataFrame:
 def order_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     path = upsert_order_state(spark, read_table(spark, root, "order_dump"), landed_changes(spark, root),
                               scratch_dir(spark, "order_state_upsert"))
-    return spark.read.parquet(path).select(*ORDER_COLUMNS)
+    return read_order_state(spark, path)
 
 
 # ---------------------------------------------------------------------------
