@@ -145,3 +145,19 @@ def test_descending_pairs_large_group_path(spark):
         items = [(i, a) for g, i, a in rows if g == u]
         want[u] = sum(1 for x in items for y in items if x[0] < y[0] and x[1] > y[1])
     assert got == want
+
+
+def test_rank_percentiles_across_many_ranges(spark):
+    rnd = random.Random(21)
+    rows = [("hot", rnd.randint(-500, 5000)) for _ in range(900)] + [(None, 3), (None, -40), ("e", None)]
+    rows += [("ties", 7)] * 30
+    df = spark.createDataFrame(rows, "g string, v long")
+    pct = {"p50": 50, "p95": 95, "p99": 99, "p999": 99.9}
+    got = {r["g"]: r for r in rank_percentiles(df, ["g"], "v", pct, max_col="worst", coarse_width=7,
+                                               count_where={"neg": lambda v: v < 0}).collect()}
+    for g in ["hot", None, "e", "ties"]:
+        vals = [v for gg, v in rows if gg == g and v is not None]
+        for name, p in pct.items():
+            assert got[g][name] == rank_rule(vals, p), (g, name)
+        assert got[g]["n"] == len(vals)
+        assert got[g]["neg"] == sum(1 for v in vals if v < 0)

@@ -7,10 +7,11 @@ gives 0.  That is one rank above the usual discrete percentile when
 the exact form.
 
 Instead of sorting raw rows per group, values are first counted per
-``(group, value)`` (a partial aggregate that shrinks before the shuffle), and
-the running count over that histogram gives each distinct value its range of
-positions.  A group's histogram is bounded by its number of distinct values,
-not by its number of rows, so a hot group stays cheap.
+``(group, value)`` (a partial aggregate that shrinks before the shuffle).
+Running counts over coarse value ranges find the range that holds each wanted
+position, and running counts over that range's values find the value.  No
+step sorts a group's rows, and no window holds more than one group's ranges
+or one range's values, so a hot group stays cheap.
 """
 
 from __future__ import annotations
@@ -33,37 +34,72 @@ def _rank_position(n, p) -> "F.Column":
     return F.least(n - F.lit(1), floor)
 
 
+COARSE_WIDTH = 4096
+
+
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating nulls as equal (a null group is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for i, k in enumerate(keys):
+        term = left[k].eqNullSafe(renamed[f"_r{i}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r{i}" for i in range(len(keys))])
+
+
 def rank_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                      percents: dict[str, float], count_col: str = "n",
-                     max_col: str | None = None, count_where: dict | None = None) -> DataFrame:
+                     max_col: str | None = None, count_where: dict | None = None,
+                     coarse_width: int = COARSE_WIDTH) -> DataFrame:
     """One row per group: ``count_col``, each named percentile and optionally the max.
 
     Null values are skipped; groups whose values are all null report 0.
     ``count_where`` maps output names to predicates on the value column; each
     reports how many values satisfy it.
+
+    Two levels keep every window small: counts per coarse range of values
+    (``coarse_width`` wide) locate the range holding each wanted rank, and only
+    those ranges are then ranked value by value.  A window never holds more
+    than one group's coarse ranges or one range's distinct values.
     """
-    value = F.col(value_col)
-    hist = (df.select(*group_cols, value.alias("_v"))
-              .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    hist = hist.withColumn("_c", F.when(F.col("_v").isNull(), F.lit(0)).otherwise(F.col("_c")))
-    by_group = Window.partitionBy(*group_cols)
-    running = by_group.orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    hist = (hist.withColumn("_end", F.sum("_c").over(running))
-                .withColumn("_n", F.sum("_c").over(by_group)))
-    hist = hist.withColumn("_start", F.col("_end") - F.col("_c"))
-    aggs = [F.first("_n").alias(count_col)]
+    keys = list(group_cols)
+    value = F.col(value_col).cast("long")
+    fine = (df.select(*keys, value.alias("_v"))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    fine = fine.withColumn("_c", F.when(F.col("_v").isNull(), F.lit(0)).otherwise(F.col("_c"))) \
+               .withColumn("_b", F.floor(F.col("_v") / F.lit(coarse_width)).cast("long"))
+    stats = [F.sum("_c").alias("_n"), F.max("_v").alias("_max")]
+    for name, predicate in (count_where or {}).items():
+        stats.append(F.coalesce(F.sum(F.when(predicate(F.col("_v")), F.col("_c"))), F.lit(0))
+                     .cast("long").alias(name))
+    totals = fine.groupBy(*keys).agg(*stats)
+    coarse = fine.where(F.col("_c") > 0).groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    coarse = (coarse.withColumn("_bend", F.sum("_bc").over(running))
+                    .withColumn("_bstart", F.col("_bend") - F.col("_bc"))
+                    .transform(lambda c: _join_on(c, totals.select(*keys, "_n"), keys)))
+    wanted = None
     for name, p in percents.items():
         pos = _rank_position(F.col("_n"), p)
-        hit = (F.col("_c") > 0) & (F.col("_start") <= pos) & (pos < F.col("_end"))
-        aggs.append(F.coalesce(F.max(F.when(hit, F.col("_v"))), F.lit(0)).alias(name))
+        hit = coarse.where((F.col("_bstart") <= pos) & (pos < F.col("_bend"))).select(
+            *keys, "_b", "_bstart", F.lit(name).alias("_name"), pos.alias("_pos"))
+        wanted = hit if wanted is None else wanted.unionByName(hit)
+    cells = wanted.select(*keys, "_b", "_bstart").distinct()
+    in_cell = _join_on(fine, cells, [*keys, "_b"]).where(F.col("_c") > 0)
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (in_cell.withColumn("_end", F.col("_bstart") + F.sum("_c").over(within))
+                     .withColumn("_start", F.col("_end") - F.col("_c")))
+    picked = (_join_on(ranked, wanted.drop("_bstart"), [*keys, "_b"])
+                    .where((F.col("_start") <= F.col("_pos")) & (F.col("_pos") < F.col("_end")))
+                    .groupBy(*keys).pivot("_name", list(percents)).agg(F.first("_v")))
+    out = _join_on(totals, picked, keys, "left")
+    cols = [*keys, F.col("_n").cast("long").alias(count_col)]
+    cols += [F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in percents]
     if max_col:
-        aggs.append(F.coalesce(F.max("_v"), F.lit(0)).alias(max_col))
-    for name, predicate in (count_where or {}).items():
-        aggs.append(F.coalesce(F.sum(F.when(predicate(F.col("_v")), F.col("_c"))), F.lit(0))
-                    .cast("long").alias(name))
-    out = hist.groupBy(*group_cols).agg(*aggs)
-    return out.withColumn(count_col, F.col(count_col).cast("long"))
+        cols.append(F.coalesce(F.col("_max"), F.lit(0)).cast("long").alias(max_col))
+    cols += [F.col(name) for name in (count_where or {})]
+    return out.select(*cols)
 
 
 def approx_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
