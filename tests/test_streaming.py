@@ -121,3 +121,15 @@ def test_quota_state_survives_restart(spark, tmp_path):
     assert spark.read.parquet(events).count() == 100
     q = spark.read.parquet(quarantine)
     assert q.count() == 50 and q.where(F.col("reason") == "quota").count() == 50
+
+
+def test_relay_times_are_utc_in_any_session_zone(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    add_file(spark, [change(1, 1)], CHANGES, src)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        jobs.drain(jobs.relay_order_inserts(jobs.file_stream(spark, src, CHANGES), out, ckpt, trigger=DRAIN))
+        value = spark.read.parquet(out).first()["value"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert '"createdAt":"2026-09-12T03:00:01.000000Z"' in value

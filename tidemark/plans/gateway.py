@@ -204,8 +204,9 @@ def collect_events(spark: SparkSession, rows: DataFrame, root: str, batch_id: st
     raw = accepted.select(F.col("insert_id").alias("event_id"), F.col("event_type").alias("name"),
                           "occurred_at", F.col("request_at").alias("received_at"), "schema_version", "payload",
                           utc_day("request_at").alias("dt"), utc_hour("request_at").alias("hour"))
-    raw.write.mode("overwrite").partitionBy("dt", "hour").json(f"{base}/raw/batch={batch_id}",
-                                                              timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    (raw.write.mode("overwrite").partitionBy("dt", "hour")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("timeZone", "UTC")
+        .json(f"{base}/raw/batch={batch_id}"))
     fresh = warehouse_rows(accepted)
     warehouse = f"{base}/warehouse"
     try:

@@ -45,7 +45,7 @@ def write_layout(df: DataFrame, path: str, layout: str, mode: str = "overwrite")
     by_day = shape == "by_day"
     writer = _writer(df, by_day).mode(mode)
     if fmt == "json":
-        writer.option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+        writer.option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC").json(path)
     else:
         writer.parquet(path)
     return path
@@ -54,7 +54,8 @@ def write_layout(df: DataFrame, path: str, layout: str, mode: str = "overwrite")
 def read_layout(spark: SparkSession, path: str, layout: str, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Read a layout back with an explicit schema; day folders supply ``dt``."""
     if layout.startswith("json"):
-        return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+        return (spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC")
+                     .json(path))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -76,7 +77,8 @@ def append_hourly(df: DataFrame, path: str, ts_col: str = "received_at") -> str:
     """Append JSON lines under ``dt=/hour=`` folders of each row's own UTC time."""
     from tidemark.functions.calendar import utc_day, utc_hour
     out = df.withColumn("dt", utc_day(ts_col)).withColumn("hour", utc_hour(ts_col))
-    out.write.mode("append").partitionBy("dt", "hour").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+    out.write.mode("append").partitionBy("dt", "hour").option("timestampFormat", TIMESTAMP_FORMAT) \
+        .option("timeZone", "UTC").json(path)
     return path
 
 

@@ -193,7 +193,7 @@ def as_messages(inserts: DataFrame) -> DataFrame:
     """Keyed JSON messages: key = order id as text, value = the after image as JSON."""
     value = F.to_json(F.struct(F.col("order_id").alias("orderId"), F.col("user_id").alias("userId"),
                                "status", "amount", F.col("created_at").alias("createdAt")),
-                      {"timestampFormat": ISO_MICROS, "ignoreNullFields": "false"})
+                      {"timestampFormat": ISO_MICROS, "timeZone": "UTC", "ignoreNullFields": "false"})
     return inserts.select(F.col("order_id").cast("string").alias("key"), value.alias("value"),
                           "order_id", "user_id", "status", "amount", "created_at")
 
