@@ -176,3 +176,25 @@ def test_csv_short_lines_counted(spark, tmp_path):
     rows = {r["id"]: r for r in load.orders.collect()}
     assert set(rows) == {1, 3} and rows[3]["amount"] is None and rows[1]["qty"] == 2
     assert load.short_lines.count() == 1
+
+
+def test_summary_lookup_equals_raw_count(spark, tmp_path):
+    from tidemark.plans.events import summary_lookup
+    rows = table(spark, "lake_events")
+    path = build_summary(rows, str(tmp_path / "summary"))
+    for r in rows.groupBy("dt", "name").count().collect():
+        hit = summary_lookup(spark, path, r["dt"], r["name"]).collect()
+        assert len(hit) == 1 and hit[0]["events"] == r["count"]
+
+
+def test_one_day_scan_reads_one_folder_and_three_columns(spark, tmp_path):
+    from tidemark.plans.lake import scan_one_day
+    rows = table(spark, "lake_events")
+    path = write_layout(rows, str(tmp_path / "by_day"), "parquet_by_day")
+    day = rows.agg(F.max("dt")).first()[0]
+    df = scan_one_day(spark, path, day)
+    assert df.first()["rows"] == rows.where(F.col("dt") == F.lit(day)).count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert set(read.split(",")) == {"name:string", "amount:bigint", "user_id:string"}
+    assert "PartitionFilters: [isnotnull(dt" in plan
