@@ -139,7 +139,7 @@ def test_descending_pairs_large_group_path(spark):
     rows += [("small", i, 10 - i) for i in range(5)] + [("small", 2, 3)]
     df = spark.createDataFrame(rows, "u string, id long, amount int")
     got = {r["u"]: r["pairs"] for r in count_descending_pairs(df, "u", "id", "amount",
-                                                              small_group_rows=50).collect()}
+                                                              small_group_rows=50, value_range=4).collect()}
     want = {}
     for u in ("hot", "small"):
         items = [(i, a) for g, i, a in rows if g == u]

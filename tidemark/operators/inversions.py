@@ -60,15 +60,17 @@ def _bit_blocks(rows: DataFrame, span: DataFrame) -> DataFrame:
 
 
 def count_descending_pairs(df: DataFrame, group_col: str, order_col: str, value_col: str,
-                           out_col: str = "pairs", small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+                           out_col: str = "pairs", small_group_rows: int = SMALL_GROUP_ROWS,
+                           value_range: int = 4096) -> DataFrame:
     """Per group with at least one pair: the number of inversions, as ``out_col``.
 
     ``order_col`` must be a whole number.  Groups of at most ``small_group_rows``
     rows are numbered by order within the group; larger groups (at most
     ``rows / small_group_rows`` of them, so their list is small and is
     broadcast) use the bits of the order itself, so no single task ever sorts
-    a large group.  All levels are then counted in one aggregation and one
-    window.
+    a large group.  All levels are then counted together; values are split
+    into ranges ``value_range`` wide so that no window holds all of a block's
+    values.
     """
     rows = (df.select(F.col(group_col).alias("_g"), F.col(order_col).cast("long").alias("_o"),
                       F.col(value_col).alias("_v"))
@@ -81,8 +83,18 @@ def count_descending_pairs(df: DataFrame, group_col: str, order_col: str, value_
     hist = blocks.groupBy("_g", "_lvl", "_blk", "_v").agg(
         F.count_if(F.col("_half") == 0).alias("_left"),
         F.count_if(F.col("_half") == 1).alias("_right"))
-    above = Window.partitionBy("_g", "_lvl", "_blk").orderBy(F.col("_v").desc()).rowsBetween(
+    # Left-half values above each value: those in higher value ranges (a window over
+    # the block's ranges) plus those higher within its own range (a window over one
+    # range's values), so no window holds all of a block's values.
+    block = ["_g", "_lvl", "_blk"]
+    hist = hist.withColumn("_vr", F.floor(F.col("_v") / F.lit(value_range)).cast("long"))
+    ranges = hist.groupBy(*block, "_vr").agg(F.sum("_left").alias("_rl"))
+    higher = Window.partitionBy(*block).orderBy(F.col("_vr").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_above", F.coalesce(F.sum("_rl").over(higher), F.lit(0))).drop("_rl")
+    inside = Window.partitionBy(*block, "_vr").orderBy(F.col("_v").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    counted = hist.withColumn("_greater", F.coalesce(F.sum("_left").over(above), F.lit(0)))
+    counted = (hist.withColumn("_inside", F.coalesce(F.sum("_left").over(inside), F.lit(0)))
+                   .join(ranges, [*block, "_vr"])
+                   .withColumn("_greater", F.col("_above") + F.col("_inside")))
     pairs = counted.groupBy("_g").agg(F.sum(F.col("_right") * F.col("_greater")).cast("long").alias(out_col))
     return pairs.where(F.col(out_col) > 0).withColumnRenamed("_g", group_col)
