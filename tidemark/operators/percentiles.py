@@ -69,36 +69,35 @@ def rank_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
     fine = fine.withColumn("_c", F.when(F.col("_v").isNull(), F.lit(0)).otherwise(F.col("_c"))) \
                .withColumn("_b", F.floor(F.col("_v") / F.lit(coarse_width)).cast("long"))
-    stats = [F.sum("_c").alias("_n"), F.max("_v").alias("_max")]
-    for name, predicate in (count_where or {}).items():
-        stats.append(F.coalesce(F.sum(F.when(predicate(F.col("_v")), F.col("_c"))), F.lit(0))
-                     .cast("long").alias(name))
-    totals = fine.groupBy(*keys).agg(*stats)
-    coarse = fine.where(F.col("_c") > 0).groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    extra = {name: F.sum(F.when(predicate(F.col("_v")), F.col("_c"))).alias(name)
+             for name, predicate in (count_where or {}).items()}
+    coarse = fine.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.max("_v").alias("_bmax"), *extra.values())
+    whole = Window.partitionBy(*keys)
+    running = whole.orderBy(F.col("_b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     coarse = (coarse.withColumn("_bend", F.sum("_bc").over(running))
                     .withColumn("_bstart", F.col("_bend") - F.col("_bc"))
-                    .transform(lambda c: _join_on(c, totals.select(*keys, "_n"), keys)))
-    wanted = None
-    for name, p in percents.items():
-        pos = _rank_position(F.col("_n"), p)
-        hit = coarse.where((F.col("_bstart") <= pos) & (pos < F.col("_bend"))).select(
-            *keys, "_b", "_bstart", F.lit(name).alias("_name"), pos.alias("_pos"))
-        wanted = hit if wanted is None else wanted.unionByName(hit)
-    cells = wanted.select(*keys, "_b", "_bstart").distinct()
-    in_cell = _join_on(fine, cells, [*keys, "_b"]).where(F.col("_c") > 0)
-    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (in_cell.withColumn("_end", F.col("_bstart") + F.sum("_c").over(within))
-                     .withColumn("_start", F.col("_end") - F.col("_c")))
-    picked = (_join_on(ranked, wanted.drop("_bstart"), [*keys, "_b"])
-                    .where((F.col("_start") <= F.col("_pos")) & (F.col("_pos") < F.col("_end")))
+                    .withColumn("_n", F.sum("_bc").over(whole)))
+    totals = coarse.groupBy(*keys).agg(F.first("_n").alias("_n"), F.max("_bmax").alias("_max"),
+                                       *[F.sum(name).alias(name) for name in extra])
+    targets = F.array(*[F.struct(F.lit(name).alias("name"), _rank_position(F.col("_n"), p).alias("pos"))
+                        for name, p in percents.items()])
+    wanted = (coarse.where(F.col("_bc") > 0)
+                    .select(*keys, "_b", "_bstart", "_bend", F.explode(targets).alias("_t"))
+                    .where((F.col("_bstart") <= F.col("_t.pos")) & (F.col("_t.pos") < F.col("_bend")))
+                    .select(*keys, "_b", "_bstart", F.col("_t.name").alias("_name"), F.col("_t.pos").alias("_pos")))
+    cell = Window.partitionBy(*keys, "_b", "_name").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (_join_on(fine.where(F.col("_c") > 0), wanted, [*keys, "_b"])
+              .withColumn("_end", F.col("_bstart") + F.sum("_c").over(cell))
+              .withColumn("_start", F.col("_end") - F.col("_c")))
+    picked = (ranked.where((F.col("_start") <= F.col("_pos")) & (F.col("_pos") < F.col("_end")))
                     .groupBy(*keys).pivot("_name", list(percents)).agg(F.first("_v")))
     out = _join_on(totals, picked, keys, "left")
-    cols = [*keys, F.col("_n").cast("long").alias(count_col)]
+    cols = [*keys, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias(count_col)]
     cols += [F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in percents]
     if max_col:
         cols.append(F.coalesce(F.col("_max"), F.lit(0)).cast("long").alias(max_col))
-    cols += [F.col(name) for name in (count_where or {})]
+    cols += [F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in extra]
     return out.select(*cols)
 
 
