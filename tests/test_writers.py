@@ -1,7 +1,5 @@
 """Writers: reruns change nothing, restarts resume, layouts replace only what they rewrite."""
 
-import datetime as dt
-import os
 import threading
 
 import pytest

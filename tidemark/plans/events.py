@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import local_day, millis_between, utc, utc_day
+from tidemark.functions.calendar import local_day, millis_between, utc_day
 from tidemark.operators.bursts import peak_arrivals
 from tidemark.operators.dedupe import earliest_events
 from tidemark.operators.percentiles import rank_percentiles
