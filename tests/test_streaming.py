@@ -133,3 +133,48 @@ def test_relay_times_are_utc_in_any_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert '"createdAt":"2026-09-12T03:00:01.000000Z"' in value
+
+
+FULL_CHANGES = ("seq long, commit_ts timestamp, table_name string, op string, "
+                "before struct<order_id long, user_id string, status string, amount int, created_at timestamp, "
+                "updated_at timestamp>, "
+                "after struct<order_id long, user_id string, status string, amount int, created_at timestamp, "
+                "updated_at timestamp>")
+
+
+def full_change(seq, order_id, op, status="PAID", updated=None, table="shop.orders"):
+    image = (order_id, "u1", status, 10 * order_id, at(0), at(updated if updated is not None else seq))
+    return (seq, at(seq), table, op, image if op != "insert" else None, image if op != "delete" else None)
+
+
+def test_change_landing_resumes_without_gaps_or_repeats(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    add_file(spark, [full_change(1, 1, "insert"), full_change(2, 2, "insert"), full_change(2, 2, "insert")],
+             FULL_CHANGES, src)
+    jobs.drain(jobs.land_change_stream(jobs.file_stream(spark, src, FULL_CHANGES), out, ckpt, trigger=DRAIN))
+    add_file(spark, [full_change(2, 2, "insert"), full_change(3, 1, "update", "CANCELLED"),
+                     full_change(4, 2, "delete"), full_change(5, 9, "insert", table="shop.other")], FULL_CHANGES, src)
+    jobs.drain(jobs.land_change_stream(jobs.file_stream(spark, src, FULL_CHANGES), out, ckpt, trigger=DRAIN))
+    landed = {r["seq"]: (r["op"], r["order_id"], r["deleted"]) for r in spark.read.parquet(out).collect()}
+    assert spark.read.parquet(out).count() == len(landed) == 4
+    assert landed[4] == ("delete", 2, True) and landed[3] == ("update", 1, False)
+
+
+def test_order_state_survives_restart(spark, tmp_path):
+    dump_rows = [(o, "u1", "PAID", 10 * o, at(0), at(0), False) for o in (1, 2, 3)]
+    dump_schema = ("order_id long, user_id string, status string, amount int, created_at timestamp, "
+                   "updated_at timestamp, deleted boolean")
+    dump_src, src = str(tmp_path / "dump"), str(tmp_path / "src")
+    add_file(spark, dump_rows, dump_schema, dump_src)
+    add_file(spark, [full_change(5, 1, "update", "CANCELLED"), full_change(6, 4, "insert")], FULL_CHANGES, src)
+    paths = {k: str(tmp_path / k) for k in ["updates", "ckpt"]}
+
+    def run():
+        dump = jobs.file_stream(spark, dump_src, dump_schema)
+        changes = jobs.file_stream(spark, src, FULL_CHANGES)
+        jobs.drain(jobs.keep_order_state(dump, changes, paths["updates"], paths["ckpt"], trigger=DRAIN))
+    run()
+    add_file(spark, [full_change(7, 2, "delete"), full_change(8, 1, "update", "PAID", updated=1)], FULL_CHANGES, src)
+    run()
+    state = {r["order_id"]: r["status"] for r in jobs.current_order_state(spark, paths["updates"]).collect()}
+    assert state == {1: "CANCELLED", 3: "PAID", 4: "PAID"}
