@@ -26,7 +26,7 @@ from tidemark.functions.text import (contains_any_word, is_blank, is_json_number
 from tidemark.operators.dedupe import first_per_key
 from tidemark.operators.quota import with_quota
 from tidemark.session import scratch_dir
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_if_exists, read_table
 
 # Request screening: exact allowed origins, and words that mark automated agents.
 ALLOWED_ORIGINS = ["https://example.com", "https://www.example.com"]
@@ -167,11 +167,10 @@ def land_intake(spark: SparkSession, screened: DataFrame, lake_path: str, quaran
              .select("request_id", "seq", "insert_id", "reason", "request_at")
              .write.mode("overwrite").parquet(quarantine_path))
     new = lake_rows(screened)
-    try:
-        landed = spark.read.parquet(lake_path).select(lake_key().alias("_key"))
-        new = new.withColumn("_key", lake_key()).join(landed, "_key", "left_anti").drop("_key")
-    except Exception:  # first run: no lake yet
-        pass
+    landed = read_if_exists(spark, lake_path)
+    if landed is not None:
+        keys = landed.select(lake_key().alias("_key"))
+        new = new.withColumn("_key", lake_key()).join(keys, "_key", "left_anti").drop("_key")
     new.write.mode("append").partitionBy("dt").parquet(lake_path)
 
 
@@ -208,11 +207,9 @@ def collect_events(spark: SparkSession, rows: DataFrame, root: str, batch_id: st
         .json(f"{base}/raw/batch={batch_id}"))
     fresh = warehouse_rows(accepted)
     warehouse = f"{base}/warehouse"
-    try:
-        held = spark.read.parquet(warehouse).select("event_id")
-        fresh = fresh.join(held, "event_id", "left_anti")
-    except Exception:  # first load
-        pass
+    held = read_if_exists(spark, warehouse)
+    if held is not None:
+        fresh = fresh.join(held.select("event_id"), "event_id", "left_anti")
     fresh = fresh.checkpoint(eager=True)
     inserted = fresh.count()
     fresh.write.mode("append").parquet(warehouse)

@@ -22,7 +22,7 @@ from tidemark.functions.calendar import local_day, ts_literal, utc
 from tidemark.operators.dedupe import first_per_key, top_per_key
 from tidemark.operators.inversions import count_descending_pairs
 from tidemark.session import scratch_dir
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_if_exists, read_table
 
 ORDER_COLUMNS = ["order_id", "user_id", "status", "amount", "created_at", "updated_at"]
 ORDER_TABLE = "shop.orders"
@@ -235,19 +235,14 @@ def read_order_state(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # nothing written there yet
-        return False
+    return read_if_exists(spark, path) is not None
 
 
 def _applied_batches(spark: SparkSession, root: str) -> list[dt.date]:
-    try:
-        rows = spark.read.parquet(f"{root}/_applied").distinct().orderBy("batch_day").collect()
-    except Exception:  # no batch applied yet
+    applied = read_if_exists(spark, f"{root}/_applied")
+    if applied is None:
         return []
-    return [r[0] for r in rows]
+    return [r[0] for r in applied.distinct().orderBy("batch_day").collect()]
 
 
 # ---------------------------------------------------------------------------

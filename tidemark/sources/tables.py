@@ -16,3 +16,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing has been written there yet.
+
+    Only a missing path counts as "not there"; any other failure is raised.
+    """
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND" or "Path does not exist" in str(err):
+            return None
+        raise

@@ -12,24 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedupe import first_per_key
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # the table has not been written yet
-        return None
+from tidemark.sources.tables import read_if_exists
 
 
 def load_batch(spark: SparkSession, path: str, batch: DataFrame, key: str, order: list[Column],
                batch_col: str, batch_value) -> int:
     """Append the new keys of ``batch`` to the table at ``path``; return how many."""
     first = first_per_key(batch, [key], order).withColumn(batch_col, F.lit(batch_value))
-    existing = _existing(spark, path)
+    existing = read_if_exists(spark, path)
     if existing is not None:
         first = first.join(existing.select(key), key, "left_anti")
     target = f"{path.rstrip('/')}/{batch_col}={batch_value}"
-    already = _existing(spark, target)
+    already = read_if_exists(spark, target)
     before = already.count() if already is not None else 0
     first.drop(batch_col).write.mode("append").parquet(target)
     return spark.read.parquet(target).count() - before

@@ -29,6 +29,7 @@ from tidemark.operators.joins import broadcast_if_small
 from tidemark.plans.gateway import ARRIVAL_ORDER, DEVICE_QUOTA, is_server, strict_reason, traffic_reason
 from tidemark.plans.orders import ORDER_COLUMNS, land_changes
 from tidemark.session import ship_by_value
+from tidemark.sources.tables import read_if_exists
 
 ship_by_value(__name__)
 
@@ -136,12 +137,8 @@ def write_tool_rows(rows: DataFrame, folder: str) -> None:
 
 def _tool_ids(spark: SparkSession, tool: str, batch_id: int) -> DataFrame | None:
     """Event ids the tool holds from other batches, or None before its first write."""
-    try:
-        return spark.read.parquet(tool).where(F.col("batch") != batch_id).select("event_id")
-    except Exception as missing:  # the tool folder does not exist yet
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return None
-        raise
+    held = read_if_exists(spark, tool)
+    return None if held is None else held.where(F.col("batch") != batch_id).select("event_id")
 
 
 def dual_write(stream: DataFrame, lake: str, tool: str, failures: str, checkpoint: str,
