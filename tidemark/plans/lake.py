@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import local_day_range, ts_literal
 from tidemark.session import scratch_dir
-from tidemark.sources.footprint import footprint
+from tidemark.sources.footprint import files_by_prefix, footprint
 from tidemark.sources.lake import LAYOUTS, append_hourly, read_layout, rewrite_days, write_layout
 from tidemark.sources.tables import read_table
 
@@ -107,9 +107,18 @@ def partitioned_scan_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_footprint_audit(spark: SparkSession, root: str) -> DataFrame:
-    path = write_layout(events(spark, root), f"{scratch_dir(spark, 'lake_footprint_audit')}/events",
-                        "parquet_by_day")
-    return footprint(spark, path, FOOTPRINT_COLUMNS)
+    """Files and bytes per day folder of the JSON-lines and Parquet day layouts, and
+    compressed bytes of the columns a day count reads (Parquet only)."""
+    base = scratch_dir(spark, "lake_footprint_audit")
+    rows = events(spark, root)
+    json_path = write_layout(rows, f"{base}/json_by_day", "json_by_day")
+    parquet_path = write_layout(rows, f"{base}/parquet_by_day", "parquet_by_day")
+    text = files_by_prefix(spark, json_path, "*.json").select(
+        F.lit("json_by_day").alias("layout"), "prefix", "files", "bytes",
+        F.lit(None).cast("map<string,bigint>").alias("column_bytes"))
+    columnar = footprint(spark, parquet_path, FOOTPRINT_COLUMNS).select(
+        F.lit("parquet_by_day").alias("layout"), "prefix", "files", "bytes", "column_bytes")
+    return text.unionByName(columnar)
 
 
 # ---------------------------------------------------------------------------

@@ -60,22 +60,33 @@ def _footer_sizes(columns: list[str]):
     return run
 
 
-def parquet_listing(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+def file_listing(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
+    """Path and length of every file under ``path`` matching ``pattern``; contents are not read."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
                  .option("recursiveFileLookup", "true").load(path).select("path", "length"))
 
 
+def parquet_listing(spark: SparkSession, path: str) -> DataFrame:
+    return file_listing(spark, path, "*.parquet")
+
+
 def column_bytes(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Compressed and uncompressed bytes of ``columns`` in every Parquet file under ``path``."""
     listing = parquet_listing(spark, path).select("path")
     return listing.mapInPandas(_footer_sizes(columns), COLUMN_BYTES_SCHEMA)
 
 
-def footprint(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Per day-folder prefix: files, bytes, and compressed bytes of each chosen column."""
+def files_by_prefix(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
+    """Per day-folder prefix: files and bytes, from the listing only (any file format)."""
     prefix = F.regexp_extract("path", r"/(dt=[^/]+)/", 1)
-    files = parquet_listing(spark, path).groupBy(prefix.alias("prefix")).agg(
+    return file_listing(spark, path, pattern).groupBy(prefix.alias("prefix")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes"))
+
+
+def footprint(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Per day-folder prefix of a Parquet lake: files, bytes, and compressed bytes of each chosen column."""
+    prefix = F.regexp_extract("path", r"/(dt=[^/]+)/", 1)
+    files = files_by_prefix(spark, path)
     per_col = (column_bytes(spark, path, columns)
                .groupBy(prefix.alias("prefix"), "column")
                .agg(F.sum("compressed_bytes").alias("compressed_bytes")))
