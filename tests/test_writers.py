@@ -196,3 +196,13 @@ def test_one_day_scan_reads_one_folder_and_three_columns(spark, tmp_path):
     read = plan.split("ReadSchema: struct<")[1].split(">")[0]
     assert set(read.split(",")) == {"name:string", "amount:bigint", "user_id:string"}
     assert "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_resend_merge_keyed_and_unkeyed(spark):
+    from tidemark.plans.reconcile import merge_resend, resend_effect
+    stored = spark.createDataFrame([("a", 1), ("b", 2)], "event_id string, v int")
+    resend = spark.createDataFrame([("a", 1), ("c", 3)], "event_id string, v int")
+    assert sorted(r["event_id"] for r in merge_resend(stored, resend, keyed=True).collect()) == ["a", "b", "c"]
+    assert merge_resend(stored, resend, keyed=False).count() == 4
+    effect = {r["mode"]: (r["rows"], r["added"]) for r in resend_effect(stored, resend).collect()}
+    assert effect == {"keyed": (3, 1), "unkeyed": (4, 2)}

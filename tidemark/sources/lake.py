@@ -81,12 +81,3 @@ def append_hourly(df: DataFrame, path: str, ts_col: str = "received_at") -> str:
         .option("timeZone", "UTC").json(path)
     return path
 
-
-def files_per_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Data files and bytes per day folder, from the file listing only."""
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                    .option("recursiveFileLookup", "true").load(path)
-                    .select("path", "length"))
-    prefix = F.regexp_extract("path", r"/(dt=[^/]+)/", 1)
-    return listing.groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("files"),
-                                                       F.sum("length").alias("bytes"))
