@@ -178,3 +178,15 @@ def test_order_state_survives_restart(spark, tmp_path):
     run()
     state = {r["order_id"]: r["status"] for r in jobs.current_order_state(spark, paths["updates"]).collect()}
     assert state == {1: "CANCELLED", 3: "PAID", 4: "PAID"}
+
+
+def test_landing_restart_loses_and_repeats_nothing(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    add_file(spark, [(f"e{i}", "x", at(i * 60), None) for i in range(30)], EVENTS, src)
+    jobs.drain(jobs.land_by_local_day(jobs.file_stream(spark, src, EVENTS, 1), out, ckpt, trigger=DRAIN))
+    add_file(spark, [(f"f{i}", "x", at(i * 60), None) for i in range(20)], EVENTS, src)
+    add_file(spark, [("e0", "x", at(0), None)], EVENTS, src)
+    jobs.drain(jobs.land_by_local_day(jobs.file_stream(spark, src, EVENTS, 1), out, ckpt, trigger=DRAIN))
+    back = spark.read.parquet(out)
+    assert back.count() == 51
+    assert back.where(F.col("event_id") == "e0").count() == 2
