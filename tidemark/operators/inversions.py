@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.joins import BROADCAST_ROW_LIMIT
 
 
 SMALL_GROUP_ROWS = 1 << 16
@@ -78,8 +78,13 @@ def count_descending_pairs(df: DataFrame, group_col: str, order_col: str, value_
     large = (rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"), F.min("_o").alias("_lo"),
                                     F.max("_o").alias("_hi"))
                  .where(F.col("_size") > small_group_rows).select("_g", "_lo", "_hi"))
-    large, _ = broadcast_if_small(large)
-    blocks = _rank_blocks(rows.join(large, "_g", "left_anti")).unionByName(_bit_blocks(rows, large))
+    how_many = large.limit(BROADCAST_ROW_LIMIT + 1).count()
+    if how_many == 0:
+        blocks = _rank_blocks(rows)
+    else:
+        if how_many <= BROADCAST_ROW_LIMIT:
+            large = F.broadcast(large)
+        blocks = _rank_blocks(rows.join(large, "_g", "left_anti")).unionByName(_bit_blocks(rows, large))
     hist = blocks.groupBy("_g", "_lvl", "_blk", "_v").agg(
         F.count_if(F.col("_half") == 0).alias("_left"),
         F.count_if(F.col("_half") == 1).alias("_right"))
