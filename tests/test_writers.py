@@ -206,3 +206,23 @@ def test_resend_merge_keyed_and_unkeyed(spark):
     assert merge_resend(stored, resend, keyed=False).count() == 4
     effect = {r["mode"]: (r["rows"], r["added"]) for r in resend_effect(stored, resend).collect()}
     assert effect == {"keyed": (3, 1), "unkeyed": (4, 2)}
+
+
+def test_change_append_lands_each_seq_once(spark, tmp_path):
+    from tidemark.plans.orders import append_changes
+    changes = table(spark, "change_records")
+    folder = str(tmp_path / "changes")
+    first = append_changes(spark, changes, folder)
+    assert first == land_changes(changes).count() > 0
+    assert append_changes(spark, changes, folder) == 0
+    landed = spark.read.parquet(folder)
+    assert landed.count() == landed.select("seq").distinct().count() == first
+
+
+def test_publish_policy_is_checked():
+    from tidemark.plans.outbox import PUBLISH_POLICY, check_policy
+    check_policy(PUBLISH_POLICY)
+    with pytest.raises(ValueError):
+        check_policy({"A": {"publishers": [], "queue": "a"}})
+    with pytest.raises(ValueError):
+        check_policy({"A": {"publishers": ["x"], "queue": "q"}, "B": {"publishers": ["y"], "queue": "q"}})

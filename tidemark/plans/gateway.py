@@ -174,6 +174,12 @@ def land_intake(spark: SparkSession, screened: DataFrame, lake_path: str, quaran
     new.write.mode("append").partitionBy("dt").parquet(lake_path)
 
 
+def write_split(rows: DataFrame, accepted_col: str, accepted_path: str, rejected_path: str) -> None:
+    """Accepted rows to one table, rejected rows (with their reason) to another."""
+    rows.where(F.col(accepted_col)).write.mode("overwrite").parquet(accepted_path)
+    rows.where(~F.col(accepted_col)).write.mode("overwrite").parquet(rejected_path)
+
+
 def collected_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", minimal_reason())
 
@@ -220,8 +226,12 @@ def collect_events(spark: SparkSession, rows: DataFrame, root: str, batch_id: st
 # Jobs
 
 def gateway_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return screen(intake(spark, root)).select("request_id", "seq", "insert_id", "accepted", "reason",
-                                              "event_time", "received_at")
+    """Screen the intake; accepted events and quarantined rows land in separate tables."""
+    base = scratch_dir(spark, "gateway_ingest")
+    out = screen(intake(spark, root)).select("request_id", "seq", "insert_id", "accepted", "reason",
+                                             "event_time", "received_at")
+    write_split(out, "accepted", f"{base}/events", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/events").unionByName(spark.read.parquet(f"{base}/quarantine"))
 
 
 def strict_event_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -230,9 +240,13 @@ def strict_event_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minimal_event_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Collector-side check; accepted and rejected rows are written to separate tables."""
+    base = scratch_dir(spark, "minimal_event_validation")
     reason = minimal_reason()
-    return intake(spark, root).select("request_id", "seq", F.col("insert_id").alias("event_id"),
-                                      reason.isNull().alias("accepted"), reason.alias("reason"))
+    out = intake(spark, root).select("request_id", "seq", F.col("insert_id").alias("event_id"),
+                                     reason.isNull().alias("accepted"), reason.alias("reason"))
+    write_split(out, "accepted", f"{base}/accepted", f"{base}/rejected")
+    return spark.read.parquet(f"{base}/accepted").unionByName(spark.read.parquet(f"{base}/rejected"))
 
 
 def traffic_filter(spark: SparkSession, root: str) -> DataFrame:

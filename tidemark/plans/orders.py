@@ -190,6 +190,22 @@ def _with_bucket(df: DataFrame, width: int) -> DataFrame:
     return df.withColumn("bucket", F.floor(F.col("order_id") / F.lit(width)).cast("long"))
 
 
+def append_changes(spark: SparkSession, changes: DataFrame, folder: str) -> int:
+    """Append landed change rows to ``folder``, skipping log sequences already there.
+
+    A restart that re-reads records therefore lands no ``seq`` twice.  Returns
+    the number of rows appended.
+    """
+    rows = land_changes(changes)
+    held = read_if_exists(spark, folder)
+    if held is not None:
+        rows = rows.join(held.select("seq"), "seq", "left_anti")
+    rows = rows.checkpoint(eager=True)
+    appended = rows.count()
+    rows.write.mode("append").parquet(folder)
+    return appended
+
+
 def upsert_order_state(spark: SparkSession, dump: DataFrame, landed: DataFrame, state_root: str,
                        bucket_width: int = STATE_BUCKET_WIDTH) -> str:
     """Apply landed changes to the order table one local day of commits at a time.
@@ -261,7 +277,10 @@ def current_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_change_landing(spark: SparkSession, root: str) -> DataFrame:
-    return landed_changes(spark, root)
+    """Land the change log into a change folder and return what was landed."""
+    folder = f"{scratch_dir(spark, 'order_change_landing')}/changes"
+    append_changes(spark, read_table(spark, root, "change_records"), folder)
+    return spark.read.parquet(folder)
 
 
 def snapshot_change_union(spark: SparkSession, root: str) -> DataFrame:
