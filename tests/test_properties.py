@@ -57,3 +57,19 @@ def test_peak_property(spark, offsets):
     first = min(t for c, t in counts if c == peak)
     assert (got["arrivals"], got["peak"]) == (len(offsets), peak)
     assert got["peak_at"] == (base + dt.timedelta(microseconds=first)).replace(tzinfo=None)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["d1", "d2", None]), st.booleans()), min_size=1, max_size=50),
+       st.integers(0, 6))
+def test_quota_property(spark, rows, quota):
+    from tidemark.operators.quota import with_quota
+    data = [(dev, i, ok) for i, (dev, ok) in enumerate(rows)]
+    df = spark.createDataFrame(data, "dev string, t long, ok boolean")
+    got = {r["t"]: r["used"] for r in with_quota(df, "dev", ["t"], "ok", quota).collect()}
+    used = {}
+    for dev, t, ok in data:
+        before = used.get(dev, 0)
+        assert got[t] == before
+        if ok and before < quota:
+            used[dev] = before + 1
