@@ -175,9 +175,16 @@ def land_intake(spark: SparkSession, screened: DataFrame, lake_path: str, quaran
 
 
 def write_split(rows: DataFrame, accepted_col: str, accepted_path: str, rejected_path: str) -> None:
-    """Accepted rows to one table, rejected rows (with their reason) to another."""
-    rows.where(F.col(accepted_col)).write.mode("overwrite").parquet(accepted_path)
-    rows.where(~F.col(accepted_col)).write.mode("overwrite").parquet(rejected_path)
+    """Accepted rows to one table, rejected rows (with their reason) to another.
+
+    The rows are computed once and kept for both writes.
+    """
+    kept = rows.persist()
+    try:
+        kept.where(F.col(accepted_col)).write.mode("overwrite").parquet(accepted_path)
+        kept.where(~F.col(accepted_col)).write.mode("overwrite").parquet(rejected_path)
+    finally:
+        kept.unpersist()
 
 
 def collected_rows(rows: DataFrame) -> DataFrame:
