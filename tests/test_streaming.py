@@ -190,3 +190,25 @@ def test_landing_restart_loses_and_repeats_nothing(spark, tmp_path):
     back = spark.read.parquet(out)
     assert back.count() == 51
     assert back.where(F.col("event_id") == "e0").count() == 2
+
+
+def test_dual_write_replayed_batch_writes_nothing_twice(spark, tmp_path):
+    import os
+    src = str(tmp_path / "src")
+    add_file(spark, [("a", "purchase", at(1), None), ("a", "purchase", at(2), None), ("b", "banner", at(3), None)],
+             EVENTS, src)
+    paths = {k: str(tmp_path / k) for k in ["lake", "tool", "failures", "ckpt"]}
+
+    def run():
+        jobs.drain(jobs.dual_write(jobs.file_stream(spark, src, EVENTS), paths["lake"], paths["tool"],
+                                   paths["failures"], paths["ckpt"], trigger=DRAIN))
+    run()
+    before = (spark.read.parquet(paths["lake"]).count(), spark.read.parquet(paths["tool"]).count())
+    # Forget that batch 0 committed (a checkpoint this test made), so the restart replays it.
+    for name in ("0", ".0.crc"):
+        marker = os.path.join(paths["ckpt"], "commits", name)
+        if os.path.exists(marker):
+            os.remove(marker)
+    run()
+    after = (spark.read.parquet(paths["lake"]).count(), spark.read.parquet(paths["tool"]).count())
+    assert before == after == (3, 1)
