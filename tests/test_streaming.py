@@ -212,3 +212,18 @@ def test_dual_write_replayed_batch_writes_nothing_twice(spark, tmp_path):
     run()
     after = (spark.read.parquet(paths["lake"]).count(), spark.read.parquet(paths["tool"]).count())
     assert before == after == (3, 1)
+
+
+def test_dedupe_replayed_batch_writes_nothing_twice(spark, tmp_path):
+    import os
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    add_file(spark, [("a", "x", at(1), None), ("a", "x", at(2), None), ("b", "y", at(3), None)], EVENTS, src)
+    jobs.drain(jobs.dedupe_events(jobs.file_stream(spark, src, EVENTS), out, ckpt, trigger=DRAIN))
+    # Forget that batch 0 committed (a checkpoint this test made), so the restart replays it.
+    for name in ("0", ".0.crc"):
+        marker = os.path.join(ckpt, "commits", name)
+        if os.path.exists(marker):
+            os.remove(marker)
+    jobs.drain(jobs.dedupe_events(jobs.file_stream(spark, src, EVENTS), out, ckpt, trigger=DRAIN))
+    got = sorted((r["event_id"], r["received_at"]) for r in spark.read.parquet(out).collect())
+    assert got == [("a", at(1).replace(tzinfo=None)), ("b", at(3).replace(tzinfo=None))]
