@@ -227,3 +227,24 @@ def test_dedupe_replayed_batch_writes_nothing_twice(spark, tmp_path):
     jobs.drain(jobs.dedupe_events(jobs.file_stream(spark, src, EVENTS), out, ckpt, trigger=DRAIN))
     got = sorted((r["event_id"], r["received_at"]) for r in spark.read.parquet(out).collect())
     assert got == [("a", at(1).replace(tzinfo=None)), ("b", at(3).replace(tzinfo=None))]
+
+
+def test_quota_replayed_batch_counts_once(spark, tmp_path):
+    import os
+    src, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
+    events, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
+    rows = [(i, 0, at(i), "dev", "Mozilla", "https://example.com", "fa9bde5d-fbab-45ea-b6c7-d55d0cb7b192",
+             "view", "web", "client", "2026-09-12T03:00:00Z", None, "2", "{}") for i in range(120)]
+    add_file(spark, rows, INTAKE, src)
+
+    def run():
+        jobs.drain(jobs.gateway_quota(jobs.file_stream(spark, src, INTAKE), events, quarantine, ckpt, trigger=DRAIN))
+    run()
+    # Forget that batch 0 committed (a checkpoint this test made), so the restart replays it.
+    for name in ("0", ".0.crc"):
+        marker = os.path.join(ckpt, "commits", name)
+        if os.path.exists(marker):
+            os.remove(marker)
+    run()
+    assert spark.read.parquet(events).count() == 100
+    assert spark.read.parquet(quarantine).count() == 20
