@@ -248,3 +248,28 @@ def test_quota_replayed_batch_counts_once(spark, tmp_path):
     run()
     assert spark.read.parquet(events).count() == 100
     assert spark.read.parquet(quarantine).count() == 20
+
+
+def test_order_state_replayed_batch_gives_same_state(spark, tmp_path):
+    import os
+    dump_schema = ("order_id long, user_id string, status string, amount int, created_at timestamp, "
+                   "updated_at timestamp, deleted boolean")
+    dump_src, src = str(tmp_path / "dump"), str(tmp_path / "src")
+    add_file(spark, [(o, "u1", "PAID", 10 * o, at(0), at(0), False) for o in (1, 2)], dump_schema, dump_src)
+    add_file(spark, [full_change(5, 1, "update", "CANCELLED"), full_change(6, 2, "delete", updated=0)],
+             FULL_CHANGES, src)
+    updates, ckpt = str(tmp_path / "updates"), str(tmp_path / "ckpt")
+
+    def run():
+        jobs.drain(jobs.keep_order_state(jobs.file_stream(spark, dump_src, dump_schema),
+                                         jobs.file_stream(spark, src, FULL_CHANGES), updates, ckpt, trigger=DRAIN))
+    run()
+    first = sorted(map(tuple, jobs.current_order_state(spark, updates).collect()))
+    # Forget that batch 0 committed (a checkpoint this test made), so the restart replays it.
+    for name in ("0", ".0.crc"):
+        marker = os.path.join(ckpt, "commits", name)
+        if os.path.exists(marker):
+            os.remove(marker)
+    run()
+    again = sorted(map(tuple, jobs.current_order_state(spark, updates).collect()))
+    assert first == again and [r[0] for r in again] == [1] and again[0][2] == "CANCELLED"
