@@ -154,6 +154,19 @@ class Run:
         return first, mix(total[first])
 
 
+    @cached_property
+    def _sums_before(self) -> tuple[np.ndarray, np.ndarray]:
+        scale = _power(_BASE, len(self.word_hash))
+        return tuple(np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * scale, dtype=np.uint64)))
+                     for words in (self.word_hash, mix(self.word_hash + _BASE)))
+
+    def passages(self, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two hashes of the words from each begin up to each end."""
+        back = _power(_INVERSE, len(self.word_hash) + 1)[begins]
+        return tuple(mix((before[ends] - before[begins]) * back + (ends - begins).astype(np.uint64))
+                     for before in self._sums_before)
+
+
 def within(docs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Keys that are equal where both the document and the hash are."""
     return mix(hashes + mix(docs.astype(np.uint64) + np.uint64(1)))
