@@ -36,7 +36,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Partner lengths tried for each length when patterns of three are listed.
 PARTNERS = 8
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_500_000
 
 
 class WordIds:
