@@ -10,8 +10,9 @@ probability of their weighted Jaccard similarity.
 
 Signatures are cut into bands.  Documents that agree in a whole band meet in a
 bucket, where each is compared with the bucket's first document, exactly and on
-all shingles.  Later only members of one bucket that are still in different
-groups are compared, so a group of many copies never makes all its pairs.
+all shingles.  Members that are not similar to the first may still be so to each
+other; an overlap join on how they differ from the first finds those pairs, so a
+group of many copies never makes all its pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.graph import components, kept
@@ -132,26 +133,69 @@ def _shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, shingles binary")
 
 
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    wide = np.zeros((len(data.as_py()) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data.as_py(), np.uint8).reshape(-1, 5)
+    return wide.view(np.int64)[:, 0]
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs(a, b)`` with the weighted Jaccard similarity of their shingles."""
-    def unpack(data: bytes) -> np.ndarray:
-        wide = np.zeros((len(data) // 5, 8), np.uint8)
-        wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-        return wide.view(np.uint64)[:, 0]
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for x, y in zip(batch.column("of_a"), batch.column("of_b")):
-                x, y = unpack(x.as_py()), unpack(y.as_py())
+                x, y = _unpacked(x), _unpacked(y)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 found.append(both / max(1, len(x) + len(y) - both))
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"),
                                    "similarity": pa.array(found, pa.float64())})
 
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b") \
-                .mapInArrow(compare, "a long, b long, similarity double")
+    return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long, similarity double")
+
+
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` with the size of b and the shingles that only one of the two has."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [_unpacked(y) for y in batch.column("of_b")]
+            unlike = [np.setxor1d(_unpacked(x), y, assume_unique=True) for x, y in zip(batch.column("of_a"), own)]
+            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"),
+                                   "size": pa.array(map(len, own), pa.int32()),
+                                   "unlike": pa.array(unlike, pa.list_(pa.int64()))})
+
+    return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long, size int, unlike array<long>")
+
+
+def _similar_members(stars: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of members of one star that may be similar though they are in different groups.
+
+    ``stars(a, b, component)`` has members b that were compared with the leader a.
+    Two members differ in what exactly one of them does not share with the leader,
+    so similar members must have much of their differences in common.  That is an
+    overlap join on these small sets: ordered by how many members have each
+    element, rarest first, the first common element must leave enough room behind it.
+    """
+    each = _differences(stars.select("a", "b"), sets).join(stars, ["a", "b"]) \
+        .select("a", "b", "component", "size", F.size("unlike").alias("n"), F.explode("unlike").alias("shingle"))
+    each = kept(each, "differences")
+    common = each.groupBy("a", "shingle").count()
+    order = Window.partitionBy("a", "b").orderBy("count", "shingle")
+    each = each.join(common, ["a", "shingle"]).withColumn("room", F.col("n") + 1 - F.row_number().over(order)) \
+               .where("count > 1").drop("count")
+    each = kept(each, "common-differences")
+    other = each.select("a", "shingle", *(F.col(c).alias(f"other_{c}") for c in ("b", "component", "size", "n", "room")))
+    most = (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity))
+    need = (F.col("n") + F.col("other_n") - most) / 2 - 1e-6
+    return each.join(other, ["a", "shingle"]).where(
+        (F.col("b") < F.col("other_b")) & (F.col("component") != F.col("other_component"))
+        & (F.col("room") >= need) & (F.col("other_room") >= need)) \
+        .select(F.col("b").alias("a"), F.col("other_b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
@@ -179,19 +223,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     links = compared.where(F.col("similarity") >= similarity)
     groups = components(links)
 
-    # A member at distance d from its leader can only be similar to members at about the same distance.
-    grouped = members.join(groups, F.col("doc") == F.col("node"), "left") \
-                     .join(compared, (F.col("leader") == F.col("a")) & (F.col("doc") == F.col("b")), "left") \
-                     .select("bucket", "doc", "leader", F.coalesce("component", "doc").alias("component"),
-                             F.coalesce("similarity", F.lit(1.0)).alias("near"))
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.count("*").alias("size")).where("low < high AND size > 2")
-    rest = kept(grouped.join(mixed.select("bucket"), "bucket").where("doc > leader"), "mixed")
-    other = rest.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("doc", "component", "near")))
-    pairs = rest.join(other, "bucket").where(
-        (F.col("doc") < F.col("other_doc")) & (F.col("component") != F.col("other_component"))
-        & (F.abs(F.col("near") - F.col("other_near")) <= 1 - similarity + 1e-9)) \
-        .select(F.col("doc").alias("a"), F.col("other_doc").alias("b")).distinct()
+    # Stars whose members are in several groups may hide links between the members.
+    group = lambda of: groups.select(F.col("node").alias(of), F.col("component").alias(f"group_{of}"))
+    grouped = compared.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+        "a", "b", F.coalesce("group_a", "a").alias("own"), F.coalesce("group_b", "b").alias("component"))
+    mixed = grouped.groupBy("a").agg(F.count("*").alias("size"), F.max(F.col("own") != F.col("component")).alias("mixed")) \
+                   .where("size > 1 AND mixed")
+    stars = kept(grouped.join(kept(mixed.select("a"), "mixed"), "a").select("a", "b", "component"), "mixed-stars")
+    pairs = _similar_members(stars, sets, similarity)
     more = kept(_compared(pairs, sets).where(F.col("similarity") >= similarity), "more")
     if not more.isEmpty():
         groups = components(links.union(more))

@@ -126,6 +126,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int = PHRAS
     regions = kept(marked_regions(docs, window, phrase), "regions")
     recurring = regions.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
                        .where("low < high").select("phrase")
+    recurring = kept(recurring, "recurring-phrases")  # read back, the join can split a phrase that many share
     regions = kept(regions.join(recurring, "phrase"), "recurring-regions")
     same = ["phrase", "same_1", "same_2"]
     kinds = kept(regions.groupBy(*same).agg(F.min("doc_id").alias("owner")), "region-kinds")
