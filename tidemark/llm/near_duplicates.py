@@ -175,27 +175,30 @@ def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _similar_members(stars: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` of members of one star that may be similar though they are in different groups.
 
-    ``stars(a, b, component)`` has members b that were compared with the leader a.
+    ``stars(a, b, component, apart)`` has members b that were compared with the leader
+    a, and whether they are outside its group.
     Two members differ in what exactly one of them does not share with the leader,
     so similar members must have much of their differences in common.  That is an
     overlap join on these small sets: ordered by how many members have each
     element, rarest first, the first common element must leave enough room behind it.
     """
     each = _differences(stars.select("a", "b"), sets).join(stars, ["a", "b"]) \
-        .select("a", "b", "component", "size", F.size("unlike").alias("n"), F.explode("unlike").alias("shingle"))
+        .select("a", "b", "component", "apart", "size", F.size("unlike").alias("n"), F.explode("unlike").alias("shingle"))
     each = kept(each, "differences")
     common = each.groupBy("a", "shingle").count()
     order = Window.partitionBy("a", "b").orderBy("count", "shingle")
     each = each.join(common, ["a", "shingle"]).withColumn("room", F.col("n") + 1 - F.row_number().over(order)) \
                .where("count > 1").drop("count")
     each = kept(each, "common-differences")
+    share = (1 - similarity) / (1 + similarity)
+    # Of two members in different groups, one is apart from the leader's; whatever the other is, this much must be common.
+    apart = each.where(F.col("apart") & (F.col("room") >= F.col("n") - F.col("size") * (1 + 1 / similarity) * share - 1e-6))
     other = each.select("a", "shingle", *(F.col(c).alias(f"other_{c}") for c in ("b", "component", "size", "n", "room")))
-    most = (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity))
+    most = (F.col("size") + F.col("other_size")) * share
     need = (F.col("n") + F.col("other_n") - most) / 2 - 1e-6
-    return each.join(other, ["a", "shingle"]).where(
-        (F.col("b") < F.col("other_b")) & (F.col("component") != F.col("other_component"))
-        & (F.col("room") >= need) & (F.col("other_room") >= need)) \
-        .select(F.col("b").alias("a"), F.col("other_b").alias("b")).distinct()
+    return apart.join(other, ["a", "shingle"]).where(
+        (F.col("component") != F.col("other_component")) & (F.col("room") >= need) & (F.col("other_room") >= need)) \
+        .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
@@ -229,7 +232,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
         "a", "b", F.coalesce("group_a", "a").alias("own"), F.coalesce("group_b", "b").alias("component"))
     mixed = grouped.groupBy("a").agg(F.count("*").alias("size"), F.max(F.col("own") != F.col("component")).alias("mixed")) \
                    .where("size > 1 AND mixed")
-    stars = kept(grouped.join(kept(mixed.select("a"), "mixed"), "a").select("a", "b", "component"), "mixed-stars")
+    stars = kept(grouped.join(kept(mixed.select("a"), "mixed"), "a").select(
+        "a", "b", "component", (F.col("own") != F.col("component")).alias("apart")), "mixed-stars")
     pairs = _similar_members(stars, sets, similarity)
     more = kept(_compared(pairs, sets).where(F.col("similarity") >= similarity), "more")
     if not more.isEmpty():
