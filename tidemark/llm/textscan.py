@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tidemark.session import ship_by_value
 
 #: Bytes of text scanned at once; a longer document is scanned alone.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
