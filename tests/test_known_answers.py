@@ -27,13 +27,13 @@ def intake_row(i, insert_id=GOOD_ID, event_type="page_view", agent="Mozilla/5.0"
 def test_local_day_forms_and_pruning(spark, tmp_path):
     day = dt.date(2026, 9, 12)
     local = [dt.datetime(2026, 9, 12, h, m, tzinfo=dt.timezone(dt.timedelta(hours=9))) for h, m in
-             [(0, 30), (9, 0), (15, 0), (23, 30)]]
+             [(1, 10), (8, 59), (12, 0), (20, 45), (22, 5)]]
     far = [dt.datetime(2026, 9, d, 3, tzinfo=UTC) for d in (5, 8, 20)]
     df = spark.createDataFrame([(t.astimezone(UTC),) for t in local + far], "received_at timestamp")
     path = str(tmp_path / "lake")
     df.withColumn("dt", utc_day("received_at")).write.partitionBy("dt").parquet(path)
     counts = {form: local_day_rows(spark, path, day, form).count() for form in ["folder", "time", "both", "widened"]}
-    assert counts == {"folder": 3, "time": 4, "both": 3, "widened": 4}
+    assert counts == {"folder": 3, "time": 5, "both": 3, "widened": 5}
     assert folders_read(local_day_rows(spark, path, day, "widened")) == 2
     assert folders_read(local_day_rows(spark, path, day, "folder")) == 1
     assert folders_read(local_day_rows(spark, path, day, "time")) == 5
@@ -47,8 +47,8 @@ def folders_read(df):
 
 
 def test_strict_validation_and_traffic(spark):
-    rows = [intake_row(0, insert_id="not-a-uuid"), intake_row(1, event_type=""), intake_row(2), intake_row(3),
-            intake_row(4, agent="Googlebot/2.1"), intake_row(5, origin="https://evil.test")]
+    rows = [intake_row(0, insert_id=GOOD_ID + "\n"), intake_row(1, event_type=""), intake_row(2), intake_row(3),
+            intake_row(4, agent="AcmeCrawler 0.3"), intake_row(5, origin="https://shop.invalid")]
     df = spark.createDataFrame(rows, INTAKE)
     strict = [r[0] for r in df.orderBy("request_id").select(strict_reason()).collect()]
     assert strict[:4] == ["insert_id", "event_type", None, None]
@@ -59,19 +59,19 @@ def test_strict_validation_and_traffic(spark):
 
 
 def test_quota_with_one_used(spark):
-    rows = [("d", i, True) for i in range(11)]
+    rows = [("d", i, True) for i in range(17)]
     df = spark.createDataFrame(rows, "dev string, t long, ok boolean")
-    used = with_quota(df, "dev", ["t"], "ok", 5).where("t > 0")
-    accepted = used.where(F.col("used") < 5).count()
-    assert (accepted, used.count() - accepted) == (4, 6)
+    used = with_quota(df, "dev", ["t"], "ok", 7).where("t > 1")
+    accepted = used.where(F.col("used") < 7).count()
+    assert (accepted, used.count() - accepted) == (5, 10)
 
 
 def test_gateway_quota_counts_only_accepted(spark):
-    rows = [intake_row(i, insert_id=None if i % 4 == 0 else GOOD_ID) for i in range(140)]
+    rows = [intake_row(i, insert_id=None if i % 5 == 0 else GOOD_ID) for i in range(150)]
     out = screen(spark.createDataFrame(rows, INTAKE), quota=100)
     reasons = {r["reason"]: r["n"] for r in out.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert reasons[None] == 100
-    assert reasons["insert_id"] + reasons["quota"] == 40
+    assert reasons["insert_id"] + reasons["quota"] == 50
 
 
 def test_item_metric_example(spark):

@@ -69,3 +69,33 @@ def test_compaction_job_keeps_rows(spark):
     stored = {r["dt"]: r["count"] for r in read_table(spark, root, "lake_events").groupBy("dt").count().collect()}
     assert {d: r["rows"] for d, r in out.items()} == stored
     assert all(1 <= r["files"] <= lake.FILES_PER_DAY for r in out.values())
+
+
+def test_capture_lag_and_delivery_delay_by_hand(spark):
+    import collections
+    from tests.compare import data_dir
+    from tidemark.plans.orders import change_capture_lag, land_changes
+    from tidemark.plans.outbox import outbox_delivery_delay
+    from tidemark.sources.tables import read_table
+    root = data_dir("odd")
+    rank = lambda values, p: values[min(len(values) - 1, len(values) * p // 100)] if values else 0
+    lags = collections.defaultdict(list)
+    for r in land_changes(read_table(spark, root, "change_records")).selectExpr(
+            "date(commit_ts + interval 9 hours) d", "op", "(unix_micros(commit_ts) - unix_micros(updated_at)) / 1000 lag").collect():
+        for op in (r.op, None):
+            lags[r.d, op].append(r.lag)
+    found = change_capture_lag(spark, root).collect()
+    assert len(found) == len(lags)
+    for r in found:
+        own = sorted(int(x) for x in lags[r.local_day, r.op] if x is not None)
+        assert (r.records, r.lags, r.p50_ms, r.p95_ms, r.max_ms) == \
+               (len(lags[r.local_day, r.op]), len(own), rank(own, 50), rank(own, 95), own[-1] if own else 0)
+    arrivals = {}
+    for r in read_table(spark, root, "delivery_attempts").where("received_at IS NOT NULL").collect():
+        arrivals[r.outbox_id] = min(r.received_at, arrivals.get(r.outbox_id, r.received_at))
+    messages = read_table(spark, root, "outbox").collect()
+    rows = outbox_delivery_delay(spark, root).collect()
+    assert sum(r.messages for r in rows) == len(messages)
+    assert sum(r.missing for r in rows) == sum(m.id not in arrivals for m in messages)
+    worst = max(int((arrivals[m.id] - m.created_at).total_seconds() * 1000) for m in messages if m.id in arrivals)
+    assert max(r.worst_ms for r in rows) == worst

@@ -226,3 +226,40 @@ def test_publish_policy_is_checked():
         check_policy({"A": {"publishers": [], "queue": "a"}})
     with pytest.raises(ValueError):
         check_policy({"A": {"publishers": ["x"], "queue": "q"}, "B": {"publishers": ["y"], "queue": "q"}})
+
+
+def test_hourly_sink_gives_back_whole_rows(spark, tmp_path):
+    from tidemark.sources.lake import append_hourly, read_hourly
+    rows = table(spark, "lake_events")
+    path = append_hourly(rows, str(tmp_path / "raw"))
+    assert bag(read_hourly(spark, path, rows.schema)) == bag(rows)
+
+
+def test_late_records_of_an_applied_day_are_applied(spark, tmp_path):
+    dump, landed = table(spark, "order_dump"), land_changes(table(spark, "change_records"))
+    middle = landed.approxQuantile("seq", [0.5], 0)[0]
+    root = str(tmp_path / "state")
+    upsert_order_state(spark, dump, landed.where(F.col("seq") <= middle), root, bucket_width=50)
+    final = read_order_state(spark, upsert_order_state(spark, dump, landed, root, bucket_width=50))
+    want = current_from(union_dump_and_changes(dump, landed))
+    assert bag(final.select(*want.columns)) == bag(want)
+
+
+def test_first_load_can_be_repeated_after_it_was_cut_off(spark, tmp_path):
+    from tidemark.sources.tables import read_if_exists
+    (tmp_path / "table" / "_temporary").mkdir(parents=True)
+    assert read_if_exists(spark, str(tmp_path / "table")) is None
+
+
+def test_a_version_appears_with_its_rows(spark, tmp_path):
+    from tidemark.sources.commits import commit_append, read_versions
+    root, runs = str(tmp_path), []
+
+    def rows(current):
+        if not runs:  # another run commits between this one's look at the table and its own commit
+            runs.append(1)
+            commit_append(spark, root, "n int", lambda held: spark.range(5).selectExpr("cast(id as int) n").join(held, "n", "left_anti"))
+        return spark.range(5).selectExpr("cast(id as int) n").join(current, "n", "left_anti")
+
+    commit_append(spark, root, "n int", rows)
+    assert sorted(r.n for r in read_versions(spark, root, "n int").collect()) == [0, 1, 2, 3, 4]

@@ -25,6 +25,7 @@ from tidemark.sources.tables import read_table
 from tidemark.sources.warehouse import load_batch
 
 FUNNEL_NAMES = ["item_view", "cart_add", "checkout_view", "purchase"]
+KNOWN_NAMES = ["page_view", "item_view", "search", "cart_add", "checkout_view", "purchase", "banner_click"]
 FIRST_DAY = dt.date(2026, 9, 10)
 LAST_DAY = dt.date(2026, 9, 16)
 BURST_WIDTH_MICROS = 10_000
@@ -155,7 +156,7 @@ def payload_amount(payload) -> F.Column:
     text = F.try_variant_get(v, "$.amount", "string")
     number = F.try_variant_get(v, "$.amount", "double")
     whole = F.coalesce(number == F.floor(number), F.lit(False))
-    return (F.when((kind == "STRING") & F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False)), text.try_cast("long"))
+    return (F.when((kind == "STRING") & F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False)), text.try_cast("long"))
              .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$.amount", "bigint"))
              .when((kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) & whole, number.cast("long")))
 
@@ -447,3 +448,21 @@ SELECT event_id, name, user_id, received_at, dt AS batch_dt FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY dt, received_at) AS rn FROM lake_events
 ) WHERE rn = 1
 """
+
+
+def event_name_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored event names that reports don't know, what each probably meant, and the events missed through it."""
+    likely = F.translate(F.btrim("name"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ -", "abcdefghijklmnopqrstuvwxyz__")
+    return (events(spark, root).where(~F.col("name").isin(KNOWN_NAMES)).groupBy("name")
+            .agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("events"), F.min("received_at").alias("first_seen"))
+            .select("name", F.when(likely.isin(KNOWN_NAMES), likely).alias("meant"), "rows", "events", "first_seen"))
+
+
+EVENT_NAME_AUDIT_SQL = """
+WITH n AS (SELECT *, translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ -', 'abcdefghijklmnopqrstuvwxyz__') AS m,
+                  ['page_view', 'item_view', 'search', 'cart_add', 'checkout_view', 'purchase', 'banner_click'] AS known
+           FROM lake_events)
+SELECT name, any_value(CASE WHEN list_contains(known, m) THEN m END) AS meant, count(*) AS rows,
+       count(DISTINCT event_id) AS events, min(received_at) AS first_seen
+FROM n WHERE NOT list_contains(known, name) GROUP BY name
+"""

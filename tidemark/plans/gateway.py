@@ -235,10 +235,9 @@ def collect_events(spark: SparkSession, rows: DataFrame, root: str, batch_id: st
 def gateway_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Screen the intake; accepted events and quarantined rows land in separate tables."""
     base = scratch_dir(spark, "gateway_ingest")
-    out = screen(intake(spark, root)).select("request_id", "seq", "insert_id", "accepted", "reason",
-                                             "event_time", "received_at")
-    write_split(out, "accepted", f"{base}/events", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/events").unionByName(spark.read.parquet(f"{base}/quarantine"))
+    write_split(screen(intake(spark, root)), "accepted", f"{base}/events", f"{base}/quarantine")
+    written = spark.read.parquet(f"{base}/events").unionByName(spark.read.parquet(f"{base}/quarantine"))
+    return written.select("request_id", "seq", "insert_id", "accepted", "reason", "event_time", "received_at")
 
 
 def strict_event_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -250,10 +249,10 @@ def minimal_event_validation(spark: SparkSession, root: str) -> DataFrame:
     """Collector-side check; accepted and rejected rows are written to separate tables."""
     base = scratch_dir(spark, "minimal_event_validation")
     reason = minimal_reason()
-    out = intake(spark, root).select("request_id", "seq", F.col("insert_id").alias("event_id"),
-                                     reason.isNull().alias("accepted"), reason.alias("reason"))
+    out = intake(spark, root).withColumns({"accepted": reason.isNull(), "reason": reason})
     write_split(out, "accepted", f"{base}/accepted", f"{base}/rejected")
-    return spark.read.parquet(f"{base}/accepted").unionByName(spark.read.parquet(f"{base}/rejected"))
+    written = spark.read.parquet(f"{base}/accepted").unionByName(spark.read.parquet(f"{base}/rejected"))
+    return written.select("request_id", "seq", F.col("insert_id").alias("event_id"), "accepted", "reason")
 
 
 def traffic_filter(spark: SparkSession, root: str) -> DataFrame:

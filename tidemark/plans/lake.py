@@ -95,7 +95,7 @@ def day_file_compaction(spark: SparkSession, root: str, files_per_day: int = FIL
 
 def hourly_raw_sink(spark: SparkSession, root: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'hourly_raw_sink')}/raw"
-    append_hourly(events(spark, root).drop("dt"), path)
+    append_hourly(events(spark, root), path)
     back = spark.read.json(path, schema="event_id string, dt date, hour int")
     return back.groupBy(F.col("dt").alias("utc_dt"), "hour").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import local_day, ts_literal, utc
+from tidemark.functions.calendar import local_day, millis_between, ts_literal, utc
 from tidemark.operators.dedupe import first_per_key, top_per_key
 from tidemark.operators.inversions import count_descending_pairs
+from tidemark.operators.percentiles import rank_percentiles
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_if_exists, read_table
 
@@ -28,6 +29,7 @@ ORDER_COLUMNS = ["order_id", "user_id", "status", "amount", "created_at", "updat
 ORDER_TABLE = "shop.orders"
 UNION_COLUMNS = ORDER_COLUMNS + ["deleted", "dump_label", "exported_at", "seq", "op"]
 CURRENT_LABEL = "orders-current"
+BALANCE_FROM, BALANCE_DAYS = dt.date(2026, 9, 10), 7
 DUMP_TIME = "2026-09-09T15:00:00Z"
 
 
@@ -216,21 +218,22 @@ def upsert_order_state(spark: SparkSession, dump: DataFrame, landed: DataFrame,
     merged with the batch, staged, and swapped in with a dynamic partition
     overwrite.  Deleted orders stay as rows with ``deleted`` true, so a touched
     range is never empty; ``read_order_state`` hides them.  After each day the
-    day is recorded in ``state_root/_applied``; a restart resumes after the
-    last recorded day.  Applying a day twice gives the same table, so a stop
+    day and its last log sequence are recorded in ``state_root/_applied``; a later
+    run applies every record after that sequence, also late ones of a recorded day.  Applying a day twice gives the same table, so a stop
     half way through a swap is repaired by the rerun.  Returns the table path.
     """
     root = state_root.rstrip("/")
     current = f"{root}/current"
-    days = [r[0] for r in landed.select(local_day("commit_ts").alias("d")).distinct().orderBy("d").collect()]
-    applied = _applied_batches(spark, root)
-    if not applied and not _exists(spark, f"{root}/_initial"):
+    applied = read_if_exists(spark, f"{root}/_applied")
+    last_seq = applied.agg(F.max("last_seq")).first()[0] if applied is not None else None
+    if last_seq is not None:
+        landed = landed.where(F.col("seq") > last_seq)
+    days = landed.groupBy(local_day("commit_ts").alias("d")).agg(F.max("seq")).orderBy("d").collect()
+    if last_seq is None and not _exists(spark, f"{root}/_initial"):
         start = dump_orders(dump).withColumn("deleted", F.lit(False))
         _with_bucket(start, bucket_width).write.mode("overwrite").partitionBy("bucket").parquet(current)
         spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{root}/_initial")
-    for day in days:
-        if applied and day <= applied[-1]:
-            continue
+    for day, day_seq in days:
         batch = _with_bucket(landed.where(local_day("commit_ts") == F.lit(day)), bucket_width)
         touched = batch.select(F.col("bucket").alias("_touched")).distinct()
         state = spark.read.parquet(current)
@@ -241,7 +244,7 @@ def upsert_order_state(spark: SparkSession, dump: DataFrame, landed: DataFrame,
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("bucket").parquet(current))
-        spark.createDataFrame([(day,)], "batch_day date").write.mode("append").parquet(f"{root}/_applied")
+        spark.createDataFrame([(day, day_seq)], "batch_day date, last_seq long").write.mode("append").parquet(f"{root}/_applied")
     return current
 
 
@@ -254,12 +257,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return read_if_exists(spark, path) is not None
 
 
-def _applied_batches(spark: SparkSession, root: str) -> list[dt.date]:
-    applied = read_if_exists(spark, f"{root}/_applied")
-    if applied is None:
-        return []
-    return [r[0] for r in applied.distinct().orderBy("batch_day").collect()]
-
 
 # ---------------------------------------------------------------------------
 # Jobs over the input tables (spark, root) -> DataFrame
@@ -451,3 +448,45 @@ ORDER_STATE_UPSERT_SQL = CURRENT_ORDERS_SQL
 ORDER_STATUS_COUNTS_SQL = f"""
 SELECT status, count(*) AS orders FROM ({CURRENT_ORDERS_SQL}) GROUP BY status
 """
+
+
+def change_capture_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far the change log runs behind the orders: commit time minus the order's own update time."""
+    landed = land_changes(read_table(spark, root, "change_records")) \
+        .select(local_day("commit_ts").alias("local_day"), "op", millis_between("commit_ts", "updated_at").alias("lag"))
+    both = landed.withColumn("op", F.explode(F.array(F.col("op"), F.lit(None))))  # each row counts for its op and for all
+    lags = rank_percentiles(both, ["local_day", "op"], "lag", {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}, count_col="lags", max_col="max_ms")
+    records = both.groupBy("local_day", "op").agg(F.count("*").alias("records"))
+    return records.join(lags, (records["local_day"] == lags["local_day"]) & records["op"].eqNullSafe(lags["op"])) \
+        .select(records["local_day"], records["op"], "records", "lags", "p50_ms", "p95_ms", "p99_ms", "max_ms")
+
+
+def order_day_end_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and amount per status at the end of each local day, whatever was committed later."""
+    days = [BALANCE_FROM + dt.timedelta(days=i) for i in range(BALANCE_DAYS)]
+    landed = land_changes(read_table(spark, root, "change_records")).where("order_id IS NOT NULL") \
+        .select("order_id", "status", "amount", "deleted", "seq", local_day("commit_ts").alias("since"))
+    start = read_table(spark, root, "order_dump").dropDuplicates(["order_id"]) \
+        .select("order_id", "status", "amount", "deleted", F.lit(None).cast("long").alias("seq"), F.lit(days[0]).alias("since"))
+    # An order's last state of each day stands until the next day with a change.
+    states = start.unionByName(landed).withColumn("since", F.greatest("since", F.lit(days[0]))).groupBy("order_id", "since") \
+        .agg(F.max_by(F.struct("status", "amount", "deleted", "seq"), F.coalesce("seq", F.lit(-1))).alias("state"))
+    later = Window.partitionBy("order_id").orderBy("since")
+    best = F.max(F.struct(F.coalesce("state.seq", F.lit(-1)).alias("seq"), F.col("state"))).over(later)["state"]
+    states = states.select("order_id", "since", best.alias("state"), F.lead("since").over(later).alias("next"))
+    until = F.least(F.coalesce(F.date_sub("next", 1), F.lit(days[-1])), F.lit(days[-1]))
+    return states.where((~F.col("state.deleted")) & (F.col("since") <= until)) \
+        .select(F.explode(F.sequence("since", until)).alias("day"), "state.status", "state.amount") \
+        .groupBy("day", "status").agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+
+
+ORDER_DAY_END_BALANCE_SQL = """
+WITH landed AS (SELECT DISTINCT ON (seq) seq, commit_ts, CASE WHEN op = 'delete' THEN before ELSE after END AS img, op = 'delete' AS gone
+                FROM change_records WHERE table_name = 'shop.orders' AND op IN ('insert', 'update', 'delete')),
+rows AS (SELECT img.order_id AS order_id, img.status AS status, img.amount AS amount, gone, seq, commit_ts FROM landed WHERE img.order_id IS NOT NULL
+         UNION ALL SELECT DISTINCT ON (order_id) order_id, status, amount, deleted, -1, NULL FROM order_dump),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-09-10', DATE '2026-09-17', INTERVAL 1 DAY) t(d)),
+last AS (SELECT day, order_id, arg_max({'status': status, 'amount': amount, 'gone': gone}, seq) AS s FROM days, rows
+         WHERE commit_ts IS NULL OR epoch_us(commit_ts) < epoch_us(CAST(day AS TIMESTAMP)) + 15 * 3600000000 GROUP BY day, order_id)
+SELECT day, s.status AS status, count(*) AS orders, CAST(sum(s.amount) AS BIGINT) AS amount FROM last WHERE NOT s.gone GROUP BY ALL
+"""

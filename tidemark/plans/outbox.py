@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import millis_between, ts_literal, utc
+from tidemark.functions.calendar import local_day, millis_between, ts_literal, utc
 from tidemark.functions.keys import dedup_key
 from tidemark.operators.percentiles import approx_percentiles, rank_percentiles
 from tidemark.sources.tables import read_table
@@ -43,6 +43,35 @@ def _status_between(lo: int, hi: int) -> Column:
 # ---------------------------------------------------------------------------
 # Building blocks
 
+def backlog_by_age(outbox: DataFrame, now: dt.datetime) -> DataFrame:
+    """Per event type, rows still PENDING at ``now`` by age; types without any are listed with zeros."""
+    pending, age = F.col("status") == "PENDING", F.unix_micros(ts_literal(now)) - F.unix_micros("created_at")
+    bands = {"to_5m": 5, "to_1h": 60, "to_1d": 24 * 60, "over_1d": None}
+    counts, low = [], None
+    for name, minutes in bands.items():
+        inside = pending if low is None else pending & (age > low)
+        high = None if minutes is None else minutes * 60_000_000
+        counts.append(F.count_if(inside if high is None else inside & (age <= high)).alias(name))
+        low = high
+    return outbox.groupBy("event_type").agg(F.count_if(pending).alias("pending"), *counts,
+                                            F.min(F.when(pending, F.col("created_at"))).alias("oldest_at"))
+
+
+def delivery_delays(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per local day and event type, the time from an outbox row's creation to its first receipt."""
+    arrived = attempts.where(F.col("outbox_id").isNotNull()).groupBy("outbox_id").agg(F.min("received_at").alias("arrival"))
+    rows = outbox.join(arrived, outbox["id"] == arrived["outbox_id"], "left") \
+        .select(local_day("created_at").alias("local_day"), "event_type",
+                millis_between("arrival", "created_at").alias("delay"))
+    keys = ["local_day", "event_type"]
+    delays = rank_percentiles(rows, keys, "delay", {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}, count_col="arrived", max_col="worst_ms")
+    total = rows.groupBy(*keys).agg(F.count("*").alias("messages"), F.count_if(F.col("delay").isNull()).alias("missing"))
+    same = F.lit(True)
+    for key in keys:
+        same = same & total[key].eqNullSafe(delays[key])
+    return total.join(delays, same).select(*(total[key] for key in keys), "messages", "missing", "p50_ms", "p95_ms", "p99_ms", "worst_ms")
+
+
 def rebuilt_keys(outbox: DataFrame) -> DataFrame:
     """The idempotency key each row should carry, and whether it does."""
     built = None
@@ -105,14 +134,15 @@ def key_outcomes(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def check_policy(policy: dict) -> None:
     """Refuse a policy with a type nobody may publish, or two types sharing a queue."""
-    queues = {}
-    for event_type, rule in policy.items():
-        if not rule.get("publishers"):
-            raise ValueError(f"event type {event_type} has no publishers")
-        queue = rule.get("queue")
-        if queue in queues:
-            raise ValueError(f"event types {queues[queue]} and {event_type} share queue {queue}")
-        queues[queue] = event_type
+    closed = sorted(name for name, rule in policy.items() if not rule.get("publishers"))
+    users = {}
+    for name, rule in policy.items():
+        users.setdefault(rule.get("queue"), []).append(name)
+    shared = [f"{queue} ({', '.join(sorted(names))})" for queue, names in users.items() if len(names) > 1]
+    faults = [f"event types that nobody may publish: {', '.join(closed)}"] * bool(closed) \
+        + [f"queues shared by several event types: {'; '.join(shared)}"] * bool(shared)
+    if faults:
+        raise ValueError("; ".join(faults))
 
 
 def contract_violations(outbox: DataFrame, policy: dict = PUBLISH_POLICY) -> DataFrame:
@@ -308,3 +338,24 @@ SELECT route, count(*) AS messages, count(*) FILTER (WHERE succeeded) AS succeed
   {_RANK.format(v='tts', num=99, den=100)} AS p99_ms
 FROM t GROUP BY route
 """
+
+
+def outbox_backlog_age(spark: SparkSession, root: str) -> DataFrame:
+    """How old the messages are that still wait to be sent: a growing last band means a stuck relay."""
+    return backlog_by_age(read_table(spark, root, "outbox"), utc(SWEEP_NOW))
+
+
+def outbox_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long committed messages take to reach the partner, and how many never do."""
+    return delivery_delays(read_table(spark, root, "outbox"), read_table(spark, root, "delivery_attempts"))
+
+
+OUTBOX_BACKLOG_AGE_SQL = """
+WITH o AS (SELECT *, epoch_us(TIMESTAMPTZ '2026-09-16 15:00:00+00') - epoch_us(created_at) AS age,
+                  status = 'PENDING' AS p FROM outbox)
+SELECT event_type, count(*) FILTER (p) AS pending, count(*) FILTER (p AND age <= 300000000) AS to_5m,
+       count(*) FILTER (p AND age > 300000000 AND age <= 3600000000) AS to_1h,
+       count(*) FILTER (p AND age > 3600000000 AND age <= 86400000000) AS to_1d,
+       count(*) FILTER (p AND age > 86400000000) AS over_1d, min(created_at) FILTER (p) AS oldest_at
+FROM o GROUP BY event_type
+"""

@@ -1,11 +1,10 @@
 """Append-only tables with optimistic, versioned commits.
 
 A plain DataFrame append cannot stop two concurrent runs from both appending
-the same rows.  Here each run stages its rows, then claims the next version
-number by creating a marker file that must not exist yet (an exclusive create
-on the shared file system).  Only one run can claim a version; a run that
-loses recomputes its rows against the newer table and tries again.  Data of
-version ``n`` lives in ``<root>/v=<n>``; versions without a claim are ignored.
+the same rows.  Here each run stages its rows and then renames the staged folder
+to the next version, ``<root>/v=<n>``, with a rename that refuses an existing
+target.  A version and its rows thus appear in one step.  A run that loses
+recomputes its rows against the newer table and tries again.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,25 +22,32 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def claimed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, claims, _ = _fs(spark, f"{root}/_claims")
-    if not fs.exists(claims):
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, folder, _ = _fs(spark, root)
+    if not fs.exists(folder):
         return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(claims) if s.getPath().getName().isdigit())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(int(name[2:]) for name in names if name.startswith("v=") and name[2:].isdigit())
 
 
-def _claim(spark: SparkSession, root: str, version: int) -> bool:
-    fs, marker, _ = _fs(spark, f"{root}/_claims/{version}")
-    return bool(fs.createNewFile(marker))
+def _publish(spark: SparkSession, staging: str, target: str) -> bool:
+    """Rename a folder unless the target exists; False if another run was first."""
+    fs, source, jvm = _fs(spark, staging)
+    goal = jvm.org.apache.hadoop.fs.Path(target)
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(source, goal, options)
+        return True
+    except Py4JJavaError:
+        if fs.exists(goal):
+            return False
+        raise
 
 
 def read_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All committed rows of the table (empty with ``schema`` when none)."""
-    paths = []
-    for v in claimed_versions(spark, root):
-        fs, p, _ = _fs(spark, f"{root}/v={v}")
-        if fs.exists(p):
-            paths.append(f"{root}/v={v}")
+    paths = [f"{root}/v={version}" for version in committed_versions(spark, root)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -51,18 +58,14 @@ def commit_append(spark: SparkSession, root: str, schema: str,
     """Append ``new_rows(current table)`` as the next version; return rows appended.
 
     ``new_rows`` must compute its rows from the table it is given (for example
-    with an anti-join), so a retry after losing a claim never repeats rows.
+    with an anti-join), so a retry after losing to another run never repeats rows.
     """
     for _ in range(attempts):
-        versions = claimed_versions(spark, root)
+        versions = committed_versions(spark, root)
         nxt = (versions[-1] + 1) if versions else 1
         current = read_versions(spark, root, schema)
         staging = f"{root}/_staging/{uuid.uuid4().hex}"
         new_rows(current).write.mode("overwrite").parquet(staging)
-        if not _claim(spark, root, nxt):
-            continue
-        fs, src, jvm = _fs(spark, staging)
-        dst = jvm.org.apache.hadoop.fs.Path(f"{root}/v={nxt}")
-        fs.rename(src, dst)
-        return spark.read.parquet(f"{root}/v={nxt}").count()
+        if _publish(spark, staging, f"{root}/v={nxt}"):
+            return spark.read.schema(schema).parquet(f"{root}/v={nxt}").count()
     raise RuntimeError(f"could not commit to {root} after {attempts} attempts")

@@ -74,10 +74,20 @@ def rewrite_days(df: DataFrame, path: str, files_per_day: int) -> str:
 
 
 def append_hourly(df: DataFrame, path: str, ts_col: str = "received_at") -> str:
-    """Append JSON lines under ``dt=/hour=`` folders of each row's own UTC time."""
+    """Append JSON lines under ``dt=/hour=`` folders of each row's own UTC time.
+
+    A column ``dt`` that the rows have themselves is stored as ``own_dt``.
+    """
     from tidemark.functions.calendar import utc_day, utc_hour
-    out = df.withColumn("dt", utc_day(ts_col)).withColumn("hour", utc_hour(ts_col))
+    out = df.withColumnRenamed("dt", "own_dt").withColumn("dt", utc_day(ts_col)).withColumn("hour", utc_hour(ts_col))
     out.write.mode("append").partitionBy("dt", "hour").option("timestampFormat", TIMESTAMP_FORMAT) \
         .option("timeZone", "UTC").json(path)
     return path
 
+
+def read_hourly(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``append_hourly`` stored, with the columns they had then."""
+    stored = T.StructType([T.StructField("own_dt" if f.name == "dt" else f.name, f.dataType) for f in schema])
+    rows = spark.read.schema(stored).option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC").json(path)
+    return rows.drop("dt", "hour").withColumnRenamed("own_dt", "dt").select(schema.names)
+

@@ -21,12 +21,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """The dataset at ``path``, or None when nothing has been written there yet.
 
-    Only a missing path counts as "not there"; any other failure is raised.
+    A missing path counts as "not there", and so does a folder without data files,
+    which a first write leaves when it is cut off; any other failure is raised.
     """
     from pyspark.errors import AnalysisException
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND" or "Path does not exist" in str(err):
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or "Path does not exist" in str(err):
             return None
         raise
