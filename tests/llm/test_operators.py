@@ -188,6 +188,16 @@ def test_personal_data(spark, nothing):
     assert personal_data.personal_spans(nothing).count() == 0
 
 
+def test_personal_data_report(spark, tmp_path):
+    # A made-up address and number.
+    spark.createDataFrame([(1, "a.b@mail.example.com, +1 (201) 555-0100"), (2, None)], "doc_id long, text string") \
+         .write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in personal_data.document_personal_data(spark, str(tmp_path)).collect()}
+    assert (found[1].n_email, found[1].n_ip, found[1].n_card, found[1].n_phone) == (1, 0, 0, 1)
+    assert found[1].spans == "email:0:20,phone:22:39" and found[1].base_sha256 == sha(found[1].spans)
+    assert (found[2].n_email, found[2].spans, found[2].base_sha256) == (0, "", sha(""))
+
+
 def test_boosted_trees_on_held_out_rows():
     x = RNG.normal(size=(4000, 4))
     y = (x[:, 0] * x[:, 1] > 0) ^ (x[:, 2] > 1)
