@@ -33,6 +33,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Bands and rows: a pair at similarity 0.8 meets in no band with probability 5e-8.
 BANDS, ROWS = 32, 4
+#: So many of a member's first differences are at hand to tell whether a pair was found before; more only save work.
+HEAD = 32
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -181,24 +183,32 @@ def _similar_members(stars: DataFrame, sets: DataFrame, similarity: float) -> Da
     so similar members must have much of their differences in common.  That is an
     overlap join on these small sets: ordered by how many members have each
     element, rarest first, the first common element must leave enough room behind it.
+    Each row brings the first elements of its member up to itself, so that two
+    members meet at the first element they have in common and not at every one.
     """
     each = _differences(stars.select("a", "b"), sets).join(stars, ["a", "b"]) \
         .select("a", "b", "component", "apart", "size", F.size("unlike").alias("n"), F.explode("unlike").alias("shingle"))
     each = kept(each, "differences")
     common = each.groupBy("a", "shingle").count()
     order = Window.partitionBy("a", "b").orderBy("count", "shingle")
-    each = each.join(common, ["a", "shingle"]).withColumn("room", F.col("n") + 1 - F.row_number().over(order)) \
-               .where("count > 1").drop("count")
-    each = kept(each, "common-differences")
+    each = each.join(common, ["a", "shingle"]).withColumn("room", F.col("n") + 1 - F.row_number().over(order)).where("count > 1")
+    # Whatever the other member is, this much must be common.
     share = (1 - similarity) / (1 + similarity)
-    # Of two members in different groups, one is apart from the leader's; whatever the other is, this much must be common.
-    apart = each.where(F.col("apart") & (F.col("room") >= F.col("n") - F.col("size") * (1 + 1 / similarity) * share - 1e-6))
-    other = each.select("a", "shingle", *(F.col(c).alias(f"other_{c}") for c in ("b", "component", "size", "n", "room")))
+    each = each.where(F.col("room") >= F.col("n") - F.col("size") * (1 + 1 / similarity) * share - 1e-6)
+    each = each.withColumn("place", F.row_number().over(order)).withColumn(
+        "head", F.collect_list(F.when(F.col("place") <= HEAD, F.col("shingle"))).over(
+            order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("count", "place")
+    each = kept(each, "common-differences")
+    other = each.select("a", "shingle", *(F.col(c).alias(f"other_{c}")
+                                          for c in ("b", "component", "apart", "size", "n", "room", "head")))
     most = (F.col("size") + F.col("other_size")) * share
     need = (F.col("n") + F.col("other_n") - most) / 2 - 1e-6
-    return apart.join(other, ["a", "shingle"]).where(
-        (F.col("component") != F.col("other_component")) & (F.col("room") >= need) & (F.col("other_room") >= need)) \
-        .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b")).distinct()
+    # Members with many common elements meet at the first of them, and once where both are apart.
+    first = F.coalesce(F.get(F.array_intersect("head", "other_head"), F.lit(0)), F.col("shingle")) == F.col("shingle")
+    once = ~F.col("other_apart") | (F.col("b") < F.col("other_b"))
+    return each.where("apart").join(other, ["a", "shingle"]).where(
+        (F.col("component") != F.col("other_component")) & (F.col("room") >= need) & (F.col("other_room") >= need)
+        & once & first).select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
