@@ -8,7 +8,7 @@ from tidemark.functions.calendar import utc_day
 from tidemark.operators.quota import with_quota
 from tidemark.plans.budget import eligible_pairs
 from tidemark.plans.events import item_metric
-from tidemark.plans.gateway import screen, strict_reason, traffic_reason
+from tidemark.plans.gateway import quota_usage, screen, strict_reason, traffic_reason
 from tidemark.plans.lake import local_day_rows
 
 UTC = dt.timezone.utc
@@ -74,6 +74,12 @@ def test_gateway_quota_counts_only_accepted(spark):
     assert reasons["insert_id"] + reasons["quota"] == 50
 
 
+def test_quota_starts_anew_each_minute(spark):
+    rows = [intake_row(i) for i in [0, *range(10, 18), 60, 61]] + [intake_row(1, agent="AcmeCrawler 0.3")]
+    r = quota_usage(spark.createDataFrame(rows, INTAKE), quota=4).collect()
+    assert [tuple(x)[2:6] for x in r] == [(6, 5, 1, 1013)]
+
+
 def test_item_metric_example(spark):
     rows = [("item_view", 1, '{"itemId": 42}')] * 2 + [("item_view", 2, '{"items": [42, 43]}')] * 3
     df = spark.createDataFrame([(dt.date(2026, 9, 12), *r) for r in rows],

@@ -20,6 +20,22 @@ def at(seconds):
     return T0 + dt.timedelta(seconds=seconds)
 
 
+def assert_same_rows(got, want):
+    got = got.select(want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_key_counts_as_new_only_in_its_first_batch(spark, tmp_path):
+    """A key seen by a later clock than the batch's own is known, though its earliest time is the batch's."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    schema = "_row struct<event_id: string>, _first_seen timestamp, _last_seen timestamp, _batch timestamp"
+    add_file(spark, [(("new",), at(5), at(5), at(5)), (("clock set back",), at(5), at(9), at(5)),
+                     (("known",), at(1), at(5), at(5))], schema, src)
+    query = jobs.write_first_rows(jobs.file_stream(spark, src, schema), out, str(tmp_path / "ckpt"), DRAIN)
+    jobs.drain(query)
+    assert [r["event_id"] for r in spark.read.parquet(out).collect()] == ["new"]
+
+
 def test_dedupe_survives_restart(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     add_file(spark, [("a", "purchase", at(1), None), ("b", "item_view", at(2), None), ("a", "purchase", at(3), None)],
@@ -34,11 +50,13 @@ def test_dedupe_survives_restart(spark, tmp_path):
 
 def test_landing_caps_file_size(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    add_file(spark, [(f"e{i}", "x", at(i * 600), None) for i in range(50)], EVENTS, src)
+    filed = [None, dt.date(2026, 9, 11)]  # made up: days that differ from the local day of receipt
+    add_file(spark, [(f"e{i}", "x", at(i * 600), filed[i % 2]) for i in range(50)], EVENTS, src)
     jobs.drain(jobs.land_by_local_day(jobs.file_stream(spark, src, EVENTS), out, ckpt, trigger=DRAIN,
                                       max_rows_per_file=10))
     back = spark.read.parquet(out)
     assert back.count() == 50
+    assert_same_rows(jobs.as_received(back), spark.read.parquet(src))
     assert back.groupBy(F.col("_metadata.file_path")).count().agg(F.max("count")).first()[0] <= 10
 
 
@@ -64,7 +82,7 @@ def test_dual_write_counts_tool_failure(spark, tmp_path):
     paths = {k: str(tmp_path / k) for k in ["lake", "tool", "failures", "ckpt"]}
     jobs.drain(jobs.dual_write(jobs.file_stream(spark, src, EVENTS), paths["lake"], paths["tool"],
                                paths["failures"], paths["ckpt"], tool_writer=broken, trigger=DRAIN))
-    assert spark.read.parquet(paths["lake"]).count() == 2
+    assert_same_rows(jobs.as_received(spark.read.parquet(paths["lake"])), spark.read.parquet(src))
     assert spark.read.parquet(paths["failures"]).count() == 1
 
 
@@ -246,8 +264,10 @@ def test_quota_replayed_batch_counts_once(spark, tmp_path):
         if os.path.exists(marker):
             os.remove(marker)
     run()
-    assert spark.read.parquet(events).count() == 100
-    assert spark.read.parquet(quarantine).count() == 20
+    accepted, refused = spark.read.parquet(events), spark.read.parquet(quarantine)
+    assert (accepted.count(), refused.count()) == (100, 20)
+    assert_same_rows(accepted.unionByName(refused), spark.read.parquet(src).withColumn(
+        "accepted", F.col("request_id") < 100).withColumn("reason", F.when(F.col("request_id") >= 100, "quota")))
 
 
 def test_order_state_replayed_batch_gives_same_state(spark, tmp_path):

@@ -32,6 +32,7 @@ from tidemark.sources.tables import read_if_exists, read_table
 ALLOWED_ORIGINS = ["https://example.com", "https://www.example.com"]
 BOT_WORDS = ["bot", "crawler", "spider", "headless"]
 DEVICE_QUOTA = 100
+MINUTE_QUOTA = 5
 MAX_EVENT_TYPE_UNITS = 64
 MAX_EVENT_UNITS = 32_768
 MAX_FUTURE_MICROS = 5 * 60 * 1_000_000
@@ -100,18 +101,24 @@ def minimal_reason() -> Column:
 # ---------------------------------------------------------------------------
 # Building blocks
 
-def screen(rows: DataFrame, quota: int = DEVICE_QUOTA) -> DataFrame:
+def clock_minute() -> Column:
+    return F.floor(F.unix_micros("request_at") / F.lit(60_000_000))
+
+
+def screen(rows: DataFrame, quota: int = DEVICE_QUOTA, per_minute: bool = False) -> DataFrame:
     """Every intake row with ``accepted``, ``reason``, ``event_time`` and ``received_at``.
 
     Only client rows that pass the request checks compete for quota, so they
     alone count as valid for it; ``used`` is computed on every row in place,
-    with no join back.
+    with no join back.  The quota holds for the whole input, or starts anew
+    each clock minute.
     """
     checked = rows.withColumn("_traffic", F.when(~is_server(), traffic_reason())) \
-                  .withColumn("_strict", F.when(~is_server(), strict_reason()))
+                  .withColumn("_strict", F.when(~is_server(), strict_reason())) \
+                  .withColumn("_holder", F.struct("device_id", clock_minute()) if per_minute else F.col("device_id"))
     candidate = ~is_server() & F.col("_traffic").isNull()
     counted = with_quota(checked.withColumn("_valid", candidate & F.col("_strict").isNull()),
-                         "device_id", ARRIVAL_ORDER, "_valid", quota)
+                         "_holder", ARRIVAL_ORDER, "_valid", quota)
     reason = (F.when(is_server(), F.lit(None).cast("string"))
                .when(F.col("_traffic").isNotNull(), F.col("_traffic"))
                .when(F.col("used") >= quota, F.lit("quota"))
@@ -121,7 +128,26 @@ def screen(rows: DataFrame, quota: int = DEVICE_QUOTA) -> DataFrame:
                    .withColumn("accepted", F.col("reason").isNull())
                    .withColumn("event_time", event_time)
                    .withColumn("received_at", F.col("request_at"))
-                   .drop("_traffic", "_strict", "_valid", "used"))
+                   .drop("_traffic", "_strict", "_holder", "_valid", "used"))
+
+
+def quota_usage(rows: DataFrame, quota: int = MINUTE_QUOTA) -> DataFrame:
+    """Per device and local day: client rows accepted and refused under a quota a minute.
+
+    ``full_minutes`` counts the minutes that used up their quota, and
+    ``first_request_id`` and ``first_refused_at`` tell the day's first row that
+    was refused for it.  Rows without a device id count as one device.
+    """
+    refused = F.col("reason") == "quota"
+    minutes = screen(rows, quota, per_minute=True).where(~is_server()).groupBy(
+        "device_id", local_day("request_at").alias("local_day"), clock_minute().alias("_minute")).agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(refused).alias("refused"),
+        F.min(F.when(refused, F.struct(*ARRIVAL_ORDER))).alias("_first"))
+    return minutes.groupBy("device_id", "local_day").agg(
+        F.sum("accepted").alias("accepted"), F.sum("refused").alias("refused"),
+        F.count_if(F.col("accepted") == quota).alias("full_minutes"), F.min("_first").alias("_first")).select(
+        "device_id", "local_day", "accepted", "refused", "full_minutes",
+        F.col("_first.request_id").alias("first_request_id"), F.col("_first.request_at").alias("first_refused_at"))
 
 
 def quota_outcomes(rows: DataFrame, quota: int = DEVICE_QUOTA) -> DataFrame:
@@ -264,6 +290,11 @@ def device_quota(spark: SparkSession, root: str) -> DataFrame:
     return quota_outcomes(intake(spark, root))
 
 
+def device_quota_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How close devices come to a quota a minute, to choose one that honest clients never notice."""
+    return quota_usage(intake(spark, root))
+
+
 def envelope_stamping(spark: SparkSession, root: str) -> DataFrame:
     return stamp(intake(spark, root))
 
@@ -366,6 +397,24 @@ LATERAL (SELECT CASE WHEN producer_type = 'server' THEN NULL
                      WHEN used >= 100 THEN 'quota' ELSE strict END AS r)
 """
 
+DEVICE_QUOTA_USAGE_SQL = f"""
+WITH c AS (
+  SELECT *, epoch_us(request_at) // 60000000 AS minute, {_TRAFFIC_REASON} AS traffic, {_STRICT_REASON} AS strict
+  FROM gateway_intake WHERE producer_type <> 'server'),
+u AS (
+  SELECT *, coalesce(sum(CASE WHEN traffic IS NULL AND strict IS NULL THEN 1 ELSE 0 END) OVER (
+      PARTITION BY device_id, minute ORDER BY request_at, request_id, seq
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS used FROM c),
+r AS (
+  SELECT *, CAST(make_timestamp(epoch_us(request_at) + 32400000000) AS DATE) AS local_day,
+    traffic IS NULL AND used >= 5 AS refused, traffic IS NULL AND used < 5 AND strict IS NULL AS accepted FROM u)
+SELECT device_id, local_day, count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE refused) AS refused,
+  count(*) FILTER (WHERE accepted AND used = 4) AS full_minutes,
+  arg_min(request_id, (request_at, request_id, seq)) FILTER (WHERE refused) AS first_request_id,
+  min(request_at) FILTER (WHERE refused) AS first_refused_at
+FROM r GROUP BY device_id, local_day
+"""
+
 GATEWAY_INGEST_SQL = f"""
 SELECT request_id, seq, insert_id, accepted, reason, event_time, received_at_ts AS received_at
 FROM ({SCREENED_INTAKE_SQL})

@@ -20,13 +20,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.calendar import local_day
 from tidemark.operators.dedupe import first_per_key
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.plans.gateway import ARRIVAL_ORDER, DEVICE_QUOTA, is_server, strict_reason, traffic_reason
+from tidemark.plans.gateway import (ARRIVAL_ORDER, DEVICE_QUOTA, is_server, strict_reason, traffic_reason,
+                                    write_split)
 from tidemark.plans.orders import ORDER_COLUMNS, land_changes
 from tidemark.session import ship_by_value
 from tidemark.sources.tables import read_if_exists
@@ -83,14 +85,15 @@ def first_rows_stream(stream: DataFrame, key_cols: list[str], order_cols: list[s
     keeps the key's earliest row (``_row``) and the batch in which the key first
     appeared (``_first_seen``).  In update mode a key is emitted in every batch
     that contains it, and ``_batch`` is the emitting batch's timestamp, so
-    ``_first_seen == _batch`` marks the one batch where the key is new.  The
-    state lives in the JVM state store, survives restarts and never expires.
+    ``_first_seen == _last_seen == _batch`` marks the one batch where the key is
+    new, also when a restart finds the clock set back.  The state lives in the
+    JVM state store, survives restarts and never expires.
     """
     order = F.struct(*[F.col(c) for c in order_cols])
     return (stream.withColumn("_seen", F.current_timestamp())
                   .groupBy(*key_cols)
                   .agg(F.min_by(F.struct(*[F.col(c) for c in stream.columns]), order).alias("_row"),
-                       F.min("_seen").alias("_first_seen"))
+                       F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
                   .withColumn("_batch", F.current_timestamp()))
 
 
@@ -101,7 +104,8 @@ def write_first_rows(first: DataFrame, out: str, checkpoint: str, trigger: dict,
     Each batch overwrites its own folder, so a replayed batch rewrites it.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_batch")).select("_row.*")
+        is_new = (F.col("_first_seen") == F.col("_batch")) & (F.col("_last_seen") == F.col("_batch"))
+        new = batch.where(is_new).select("_row.*")
         shape(new).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
     return (first.writeStream.outputMode("update").foreachBatch(per_batch)
@@ -111,11 +115,23 @@ def write_first_rows(first: DataFrame, out: str, checkpoint: str, trigger: dict,
 # ---------------------------------------------------------------------------
 # Jobs
 
+def by_local_day(rows: DataFrame) -> DataFrame:
+    """``dt`` becomes the local day of receipt, to file rows under; a ``dt`` the rows have is kept as ``own_dt``."""
+    return rows.withColumnRenamed("dt", "own_dt").withColumn("dt", local_day("received_at"))
+
+
+def as_received(filed: DataFrame) -> DataFrame:
+    """Rows filed by local day, with the ``dt`` they had before."""
+    return filed.drop("dt").withColumnRenamed("own_dt", "dt")
+
+
 def land_by_local_day(stream: DataFrame, out: str, checkpoint: str, trigger: dict = EVERY_TEN_SECONDS,
                       max_rows_per_file: int = 1_000) -> StreamingQuery:
-    """File each event under ``dt`` = local day of its own receive time, in small files."""
-    rows = stream.drop("dt").withColumn("dt", local_day("received_at"))
-    return _file_sink(rows, out, checkpoint, trigger, ("dt",), max_rows_per_file)
+    """File each event under ``dt`` = local day of its own receive time, in small files.
+
+    ``as_received`` gives the streamed rows back.
+    """
+    return _file_sink(by_local_day(stream), out, checkpoint, trigger, ("dt",), max_rows_per_file)
 
 
 def dedupe_events(stream: DataFrame, out: str, checkpoint: str, trigger: dict = EVERY_TEN_SECONDS) -> StreamingQuery:
@@ -156,25 +172,25 @@ def dual_write(stream: DataFrame, lake: str, tool: str, failures: str, checkpoin
     spark = stream.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("dt").withColumn("dt", local_day("received_at")).persist()
+        rows = batch.persist()
         try:
-            rows.write.mode("overwrite").partitionBy("dt").parquet(_batch_folder(lake, batch_id))
+            by_local_day(rows).write.mode("overwrite").partitionBy("dt").parquet(_batch_folder(lake, batch_id))
             _to_tool(rows, batch_id)
         finally:
             rows.unpersist()
 
     def _to_tool(rows: DataFrame, batch_id: int) -> None:
+        funnel = first_per_key(rows.where(F.col("name").isin(*FUNNEL_NAMES)), ["event_id"],
+                               [F.col("received_at").asc()])
+        held = _tool_ids(spark, tool, batch_id)
+        if held is not None:
+            ids, _ = broadcast_if_small(funnel.select("event_id"))
+            seen = held.join(ids, "event_id", "left_semi")
+            funnel = funnel.join(seen, "event_id", "left_anti")
         try:
-            funnel = first_per_key(rows.where(F.col("name").isin(*FUNNEL_NAMES)), ["event_id"],
-                                   [F.col("received_at").asc()])
-            held = _tool_ids(spark, tool, batch_id)
-            if held is not None:
-                ids, _ = broadcast_if_small(funnel.select("event_id"))
-                seen = held.join(ids, "event_id", "left_semi")
-                funnel = funnel.join(seen, "event_id", "left_anti")
             tool_writer(funnel, _batch_folder(tool, batch_id))
         except Exception as failure:  # the tool is down: count it, keep the lake write
-            spark.createDataFrame([(batch_id, str(failure)[:1000])], "batch_id long, error string") \
+            spark.createDataFrame([(batch_id, str(failure))], "batch_id long, error string") \
                  .write.mode("overwrite").parquet(_batch_folder(failures, batch_id))
 
     return (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -240,14 +256,17 @@ def quota_outcomes_stream(intake: DataFrame, quota: int = DEVICE_QUOTA) -> DataF
     Request checks and validation are stateless columns.  Client rows that pass
     the request checks are grouped by device; within a trigger they are taken
     in arrival order, and the device's count carries over to later triggers and
-    restarts.  The count never resets.
+    restarts.  The count never resets.  Rows keep all their columns and gain
+    ``accepted`` and ``reason``.
     """
+    columns = intake.columns
+    outcome = T.StructType([*intake.schema, T.StructField("accepted", T.BooleanType()),
+                            T.StructField("reason", T.StringType())])
     checked = (intake.withColumn("_traffic", F.when(~is_server(), traffic_reason()))
                      .withColumn("_strict", F.when(~is_server(), strict_reason())))
     direct = checked.where(is_server() | F.col("_traffic").isNotNull()).select(
-        "request_id", "seq", F.col("_traffic").isNull().alias("accepted"), F.col("_traffic").alias("reason"))
-    candidates = checked.where(~is_server() & F.col("_traffic").isNull()).select(
-        "device_id", *ARRIVAL_ORDER, "_strict")
+        *columns, F.col("_traffic").isNull().alias("accepted"), F.col("_traffic").alias("reason"))
+    candidates = checked.where(~is_server() & F.col("_traffic").isNull()).select(*columns, "_strict")
 
     def count_quota(key, batches, state):
         used = state.get[0] if state.exists else 0
@@ -262,21 +281,18 @@ def quota_outcomes_stream(intake: DataFrame, quota: int = DEVICE_QUOTA) -> DataF
         reason = np.where(over, "quota", rows["_strict"].to_numpy(dtype=object))
         reason = np.where(accepted, None, reason)
         state.update((int(used + accepted.sum()),))
-        yield pd.DataFrame({"request_id": rows["request_id"].to_numpy(), "seq": rows["seq"].to_numpy(),
-                            "accepted": accepted, "reason": reason})
+        yield rows[columns].assign(accepted=accepted, reason=reason)
 
     counted = candidates.groupBy("device_id").applyInPandasWithState(
-        count_quota, "request_id long, seq int, accepted boolean, reason string", "used long", "append",
-        GroupStateTimeout.NoTimeout)
+        count_quota, outcome, "used long", "append", GroupStateTimeout.NoTimeout)
     return direct.unionByName(counted)
 
 
 def gateway_quota(intake: DataFrame, events: str, quarantine: str, checkpoint: str,
                   trigger: dict = EVERY_TEN_SECONDS) -> StreamingQuery:
-    """Accepted rows to the event sink, rejected rows with a reason to quarantine."""
+    """Accepted rows to the event sink, rejected rows with a reason to quarantine, both whole."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("accepted")).write.mode("overwrite").parquet(_batch_folder(events, batch_id))
-        batch.where(~F.col("accepted")).write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+        write_split(batch, "accepted", _batch_folder(events, batch_id), _batch_folder(quarantine, batch_id))
 
     return (quota_outcomes_stream(intake).writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
