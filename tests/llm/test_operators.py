@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import (archives, boosting, chat, decontamination, licenses, line_dedup, near_duplicates, packing,
@@ -75,6 +76,21 @@ def test_quality_counts(docs, nothing):
     assert quality.quality_statistics(nothing).count() == 0
 
 
+def test_short_repetitions_are_rejected():
+    # Texts made up for this test; the hard rule on 5-word sequences passes all of them.
+    fresh = lambda a, b: " ".join(f"{WORDS[i % 12]}{i}" for i in range(a, b))
+    said = lambda times: " ".join(w for word in WORDS for w in [word] * times)
+    between = lambda phrase: " ".join(f"{phrase} {word}" for word in fresh(0, 30).split())
+    passage = fresh(300, 316)
+    bad = [said(2), said(4), between("buy now"), between("click here today"),
+           f"{passage} {fresh(100, 180)} {passage} {fresh(200, 270)}"]
+    good = [said(1), fresh(0, 3000), f"{fresh(0, 40)} had had {fresh(50, 90)}",
+            " ".join(f"{word} of the" for word in fresh(0, 9).split()) + " " + fresh(10, 60)]
+    found = quality.measure(pa.array(bad + good))
+    assert not any(found.column("base_failed").to_pylist())
+    assert found.column("kept").to_pylist() == [False] * len(bad) + [True] * len(good)
+
+
 def test_repeated_lines(docs, nothing):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
     owner = {}

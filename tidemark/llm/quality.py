@@ -1,9 +1,12 @@
 """Quality rules on repetition.
 
 Web text of poor quality repeats itself.  For every document the share of its
-characters that lies inside repeated word sequences of several lengths, and
-inside repeated lines, is measured from rolling hashes of whole texts.  A
-document is rejected when one of the shares is above its limit.
+characters that lies inside repeated word sequences of several lengths, inside
+repeated lines and in words said again at once is measured from rolling hashes
+of whole texts.  A document is rejected when one of the shares is above its limit.
+
+Any long text says most of its word pairs more than once, so of sequences of 2 to
+4 words only the one that fills most of a document counts.
 """
 
 from __future__ import annotations
@@ -19,7 +22,12 @@ from tidemark.session import ship_by_value
 from tidemark.sources.tables import read_table
 
 #: Largest share of a document's word characters inside repeated sequences of so many words.
-REPEATED_CHARS = {5: 0.25, 8: 0.22, 12: 0.20}
+#: Good short documents with one repeated line reach 0.21, by up to 12 words; longer sequences hardly occur in them.
+REPEATED_CHARS = {5: 0.22, 8: 0.21, 12: 0.20, 16: 0.15}
+#: Largest share of them inside copies of a single sequence of so many words.
+MOST_SAID_CHARS = {2: 0.30, 3: 0.40, 4: 0.45}
+#: Largest share of them in words that equal the word before.
+SAID_AGAIN_CHARS = 0.20
 #: Largest share of its word characters in lines that repeat an earlier line.
 REPEATED_LINE_CHARS = 0.20
 #: Most symbols of ``#*$%&<>|`` for each word.
@@ -42,6 +50,30 @@ def _repeated_words(run: Run, length: int) -> np.ndarray:
     return covered(first[repeated], length, len(run.word_doc))
 
 
+def _most_said(run: Run, length: int) -> np.ndarray:
+    """For each document: the word characters in all copies of the repeated sequence that fills most of it."""
+    first, hashes = run.grams(length)
+    keys = within(run.word_doc[first], hashes)
+    repeated, _ = seen_twice(keys)
+    most, first, keys = np.zeros(len(run), np.int64), first[repeated], keys[repeated]
+    if len(first):
+        order = np.argsort(keys, kind="stable")
+        first, same = first[order], np.diff(keys[order]) == 0
+        begins = first.copy()  # copies may overlap: each counts from where the one before ends
+        begins[1:][same] = np.maximum(first[1:], first[:-1] + length)[same]
+        before = np.concatenate(([0], np.cumsum(run.word_chars)))
+        kinds = np.flatnonzero(np.concatenate(([True], ~same)))
+        np.maximum.at(most, run.word_doc[first[kinds]], np.add.reduceat(before[first + length] - before[begins], kinds))
+    return most
+
+
+def _said_again(run: Run) -> np.ndarray:
+    """Which words equal the word before them in their document."""
+    again = np.zeros(len(run.word_doc), bool)
+    again[1:] = (np.diff(run.word_hash) == 0) & (np.diff(run.word_doc) == 0)
+    return again
+
+
 def _repeated_lines(run: Run) -> tuple[np.ndarray, np.ndarray]:
     """For each document: lines with a word that equal an earlier line, and the word characters in them."""
     line_of_word = np.searchsorted(run.line_starts, run.starts, "right") - 1
@@ -66,6 +98,9 @@ def measure(texts: pa.Array) -> pa.Table:
         for length, share in REPEATED_CHARS.items():
             inside = run.words_per_doc(run.word_chars * _repeated_words(run, length))
             bad |= inside > share * chars
+        for length, share in MOST_SAID_CHARS.items():
+            bad |= _most_said(run, length) > share * chars
+        bad |= run.words_per_doc(run.word_chars * _said_again(run)) > SAID_AGAIN_CHARS * chars
         parts.append(pa.table([n_words, chars, symbols, dup_lines, n_repeat, failed, ~bad], schema=STATISTICS))
     return pa.concat_tables(parts) if parts else STATISTICS.empty_table()
 
