@@ -190,6 +190,32 @@ def test_license_statements(spark, nothing):
     assert licenses.license_statements(nothing).count() == 0
 
 
+def test_standard_license_notices(spark):
+    # Notices as projects write them, with a word changed here and there, inside text made up for the test.
+    gnu = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the " \
+          "Free Software Foundation; {} of the License, or (at your option) any later version."
+    notices = [
+        ("mit", "Permission is hereby granted, free of charge, to any individual obtaining a copy of this library and associated "
+                "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+                "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+        ("gpl-3", gnu.format("This program", "General Public License", "either version 3")),
+        ("gpl-2", gnu.format("Brook", "General Public License", "either version 2")),
+        ("gpl-2", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+                  "published by the Free Software Foundation."),
+        ("lgpl", gnu.format("This library", "Lesser General Public License", "either version 2.1")),
+        ("agpl-3", gnu.format("This program", "Affero General Public License", "either version 3")),
+        ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("cc-by", "Text is licensed under CC BY 4.0."),
+        ("cc-by-sa", "These pages are licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("", "You can use it under the terms of your contract, or modify it free of charge."),
+    ]
+    rows = [(i, f"{' '.join(WORDS * (i % 5))} {text} {' '.join(WORDS * 9)}") for i, (_, text) in enumerate(notices)]
+    found = licenses.license_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {i: label for i, (label, _) in enumerate(notices)}
+
+
 def test_personal_data(spark, nothing):
     # Addresses, numbers and keys below are made up for the test.
     texts = {1: "write to a.b@mail.example.com or +1 (201) 555-0100", 2: "4111 1111 1111 1111 from 10.0.0.255, not 10.0.0.256",
