@@ -230,6 +230,23 @@ def test_personal_data(spark, nothing):
     assert personal_data.personal_spans(nothing).count() == 0
 
 
+def test_long_secrets():
+    # Tokens, keys, images and links made up for this test.
+    rng = np.random.default_rng(11)
+    code = lambda n: "".join(rng.choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"), n))
+    redactor = personal_data.Redactor()
+    for n in (150, 400, 3000):
+        token = f"eyJ{code(33)}.eyJ{code(n)}.{code(43)}"
+        for before, secret in (("token=", token), ("Authorization: Bearer ", token), ("private_key=", code(n + 100)),
+                               ("https://example.com/?token=", token)):
+            text = f"brook {before}{secret} cedar"
+            assert [text[a:b] for a, b, kind in redactor.spans(text)[1] if kind == 4] == [secret]
+        path = "/".join(f"{word}{i}" for i, word in enumerate(WORDS * (n // 60)))
+        for harmless in (f'<img src="data:image/png;base64,{code(n)}">', f"see https://www.example.com/{path} there",
+                         "山川草木" * (n // 8) + "2024" + "ことば" * (n // 6), path.replace("/", ",")):
+            assert redactor.spans(harmless)[1] == []
+
+
 def test_personal_data_report(spark, tmp_path):
     # A made-up address and number.
     spark.createDataFrame([(1, "a.b@mail.example.com, +1 (201) 555-0100"), (2, None)], "doc_id long, text string") \

@@ -36,9 +36,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DISGUISED_AT = re.compile(r"[\[(]at[\])]")
 ASSIGNED = re.compile(r"[=:]\x20?[\"']?([^\s\"']{6,})")
 TOKEN_END = re.compile(r"[\s\"']|$")
-#: Longest proposal; longer runs of characters are data, not a person's.
+#: Longest proposal of an address or number; secrets may have any length.
 LONGEST = 200
 LAST = float("inf")
+#: Beginnings of addresses and encoded files, which are long but harmless.
+CARRIED = re.compile(r"://|data:|image/|base64,")
 #: Words before a span that speak for a secret, a phone number, or some other number.
 HINTS = [re.compile(p, re.IGNORECASE) for p in (
     r"passw|secret|token|key|auth|credential", r"phone|tel|call|fax|mobile|contact",
@@ -98,13 +100,13 @@ def proposals(text: str) -> list[tuple[int, int, int]]:
         if m.start() < done:
             continue
         start, done = m.start(), TOKEN_END.search(text, m.start()).start()  # the whole token around a digit
-        while start and m.start() - start < LONGEST and not TOKEN_END.match(text[start - 1]):
+        while start and not TOKEN_END.match(text[start - 1]):
             start -= 1
         if done - start >= 12:
             found.add((start, start + len(text[start:done].rstrip(".,;:!?)")), 4))
             if (cut := max(text.rfind("=", start, done), text.rfind(":", start, done))) >= 0:
                 found.add((cut + 1, done, 4))
-    return sorted(s for s in found if 6 <= s[1] - s[0] <= LONGEST)
+    return sorted(s for s in found if 6 <= s[1] - s[0] and (s[2] == 4 or s[1] - s[0] <= LONGEST))
 
 
 def features(text: str, start: int, end: int, kind: int) -> list[float]:
@@ -118,7 +120,7 @@ def features(text: str, start: int, end: int, kind: int) -> list[float]:
             n - digits - letters, span.count("-"), span.count("."), span.count(" "), "(" in span, len(groups),
             len(groups[0]) if groups else 0, len(groups[-1]) if groups else 0, span.count("/"),
             bool(re.fullmatch(r"[0-9a-f]+", span)), before[-1:] in ("=", ":", '"', "'"), before[-1:].isalnum(),
-            text[end:end + 1].isalnum(), *(bool(hint.search(before)) for hint in HINTS)]
+            text[end:end + 1].isalnum(), bool(CARRIED.search(re.split(r"\s", before)[-1] + span[:40])), *(bool(hint.search(before)) for hint in HINTS)]
 
 
 def _example(rng: np.random.Generator) -> tuple[str, str, int, bool]:
@@ -127,6 +129,8 @@ def _example(rng: np.random.Generator) -> tuple[str, str, int, bool]:
     digit, lower = lambda n: pick("0123456789", n), lambda a, b: pick("abcdefghijklmnopqrstuvwxyz", rng.integers(a, b))
     mixed, capital = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
     filler = f"{lower(2, 9)} {lower(2, 9)} "
+    long = lambda: int(2 ** rng.uniform(6, 11))
+    token = lambda: f"eyJ{pick(mixed, rng.integers(17, 60))}.eyJ{pick(mixed + '-_', long())}.{pick(mixed + '-_', rng.integers(43, 343))}"
     choices = [
         lambda: (rng.choice(["password=", "passwd: ", "secret=", "pwd="]), pick(mixed, rng.integers(8, 24)), 4, True),
         lambda: (rng.choice(['token = "', "token=", 'api_key: "', 'auth="']), pick("0123456789abcdef", rng.integers(24, 48)), 4, True),
@@ -135,6 +139,9 @@ def _example(rng: np.random.Generator) -> tuple[str, str, int, bool]:
         lambda: (rng.choice(["", "call ", "tel ", "phone "]), f"({digit(3)}) {digit(3)}-{digit(4)}", 3, True),
         lambda: (rng.choice(["", "mobile ", "fax "]), f"{digit(3)}-{digit(3)}-{digit(4)}", 3, True),
         lambda: (rng.choice(["tel ", "phone ", "call "]), f"0{digit(2)} {digit(4)} {digit(4)}", 3, True),
+        lambda: (rng.choice(["token=", "Authorization: Bearer ", 'access_token: "', "", "jwt "]), token(), 4, True),
+        lambda: (rng.choice(["secret=", "private_key: ", 'key = "', "token=", "auth: "]), pick(mixed + "+/", long()), 4, True),
+        lambda: (f"https://{lower(2, 9)}.com/?{rng.choice(['token', 'key', 'auth'])}=", token(), 4, True),
         lambda: ("", f"{lower(3, 9)} [at] {lower(3, 9)}.com", 0, True),
         lambda: ("", f"{lower(3, 9)}(at){lower(3, 9)} [dot] org", 0, True),
         lambda: (rng.choice(["", "date "]), f"20{digit(2)}-{rng.integers(10, 13)}-{rng.integers(10, 29)}", 3, False),
@@ -148,6 +155,15 @@ def _example(rng: np.random.Generator) -> tuple[str, str, int, bool]:
         lambda: ("", f"{lower(8, 20)}{digit(rng.integers(1, 3))}", 4, False),
         lambda: (rng.choice([": ", "= ", "said: "]), lower(6, 14), 4, False),
         lambda: (": ", f"//www.{lower(4, 9)}.com/{lower(3, 9)}", 4, False),
+        lambda: (rng.choice(["", "src=", 'src="', "url("]), f"data:image/png;base64,{pick(mixed + '+/', long())}", 4, False),
+        lambda: (rng.choice(["src=data:", 'src="data:', "url(data:"]), f"image/png;base64,{pick(mixed + '+/', long())}", 4, False),
+        lambda: (rng.choice(["", "see ", "href=", 'href="']), f"https://www.{lower(4, 9)}.com/" + "/".join(
+            lower(3, 12) + digit(rng.integers(0, 4)) for _ in range(long() // 9)), 4, False),
+        lambda: (rng.choice(["href=https:", "see https:", 'url="http:']), f"//{lower(4, 9)}.com/{lower(3, 9)}?" + "&".join(
+            f"{lower(2, 8)}={lower(2, 8)}{digit(rng.integers(0, 4))}" for _ in range(long() // 12)), 4, False),
+        lambda: (rng.choice(["", ": "]), "".join(map(chr, rng.integers(0x4E00, 0x9000, long() // 2))) + digit(rng.integers(1, 5))
+                 + "".join(map(chr, rng.integers(0x3041, 0x3097, long() // 2))), 4, False),  # scripts without spaces
+        lambda: (rng.choice(["", ": "]), ",".join(lower(2, 9) + digit(rng.integers(0, 4)) for _ in range(long() // 7)), 4, False),
         lambda: ("", f"{digit(2)}:{digit(2)}:{digit(2)}.{digit(6)}", 4, False),
         lambda: ("", f"{lower(3, 8)}.{digit(2)}@{lower(3, 8)}.example.com", 4, False),
     ]
