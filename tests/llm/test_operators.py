@@ -130,6 +130,30 @@ def test_members_that_are_like_each_other_but_not_like_their_leader(spark):
     assert {r.doc_id: r.class_id for r in found} == {1: 1, 2: 2, 3: 2}
 
 
+def test_compared_pairs_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    compared, compare = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda pairs, sets: compared.append(pairs.count()) or compare(pairs, sets))
+    totals = []
+    for size in (150, 300):
+        rows, rng, base = [], np.random.default_rng(7), [f"w{i}" for i in range(300)]
+        for doc in range(size):  # pairs are similar by 0.73 to 1
+            own = base.copy()
+            for place in rng.integers(0, 40, 5):
+                own[place * 7] = f"v{place}-{rng.integers(0, 3)}"
+            rows.append((doc, " ".join(own)))
+        compared.clear()
+        classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(
+            spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        totals.append(sum(compared))
+        sets, group = [shingles(text) for _, text in rows], list(range(size))
+        for b in range(size):
+            for a in range(b):
+                if group[a] != group[b] and 1.8 * sum((sets[a] & sets[b]).values()) >= 0.8 * (len(sets[a]) + len(sets[b])):
+                    group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        assert classes == dict(enumerate(group))
+    assert totals[1] < 3 * totals[0]
+
+
 def test_benchmark_items(docs, nothing, spark):
     items = spark.createDataFrame([(1, ITEM.upper()), (2, prose(25)), (3, None), (4, ""), (None, ITEM), (5, "short")],
                                   "item_id long, text string")
@@ -160,6 +184,7 @@ def test_packing_round_trip(docs, nothing):
     assert {r.doc_id for r in rows} == set(TEXTS)
     for r in rows:
         ids = np.array([*tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 1], "<u4")
+        assert r.ids == ids[r.start:r.start + 4096].tolist()
         assert r.start == r.piece * 4096 and r.ids_crc32 == zlib.crc32(ids[r.start:r.start + 4096].tobytes())
         sequences[r.sequence_id].append((r.offset, r.length))
     for own in sequences.values():
@@ -281,6 +306,23 @@ def test_chat_formatting(spark):
     assert chat.format_conversations(turns.where("false")).count() == 0
 
 
+def test_loss_mask_covers_the_assistants_texts_and_nothing_else(spark):
+    # Made-up texts whose ends could join the template's marks.
+    texts = ["ends here.", "a > b >", "a <", "</", "space ", "\n", "\\", "|", " é漢", "<|", "1", "'s"]
+    rows = [(i, t, role, text) for i, text in enumerate(texts) for t, role in enumerate(["user", "assistant", "assistant"])]
+    rows += [(None, 0, "assistant", "alone"), (None, 1, "assistant", "also alone")]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    found = chat.summarize(formatted).collect()
+    assert len(found) == len(texts) + 2
+    tokenizer = chat.tokenizer_from(os.path.join(os.environ["TOKENIZER_DIR"], chat.VOCABULARY))
+    for row in found:
+        if row.conv_id is not None:
+            assert row.loss_sha256 == sha(texts[row.conv_id] * 2)
+    for row in formatted.where("conv_id IS NOT NULL").collect():
+        masked = [i for i, m in zip(row.input_ids, row.loss_mask) if m]
+        assert tokenizer.decode(masked, skip_special_tokens=False) == chat.escape(texts[row.conv_id]) * 2
+
+
 def test_archive_round_trip(spark, tmp_path):
     # Made-up captures in both versions of the old format; one payload looks like a record.
     payloads = [b"<p>one</p>", b"WARC/1.1\r\n\r\nhttp://x 1 2 3 4\n", b"<p>one</p>", b"", b"\xff\x00\n"]

@@ -95,26 +95,27 @@ def _word_ids(path: str) -> WordIds:
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, end: int = END) -> DataFrame:
-    """Every document as token pieces of at most ``sequence`` ids: ``(doc_id, piece, start, length, ids_crc32)``."""
+    """Every document as token pieces of at most ``sequence`` ids, with a checksum of each piece's ids."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _word_ids(vocabulary)
         for batch in batches:
             ids_of = batch.column("doc_id")
             for run in runs(batch.column("text")):
                 ids, bounds = coder.of(run)
-                rows = []
-                for doc, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    own = np.append(ids[a:b], np.uint32(end)).astype("<u4")
+                rows, ids = [], np.insert(ids.astype("<u4"), bounds[1:], end)
+                for doc, (a, b) in enumerate(zip(bounds[:-1] + np.arange(len(run)), bounds[1:] + np.arange(len(run)) + 1)):
+                    own = ids[a:b]
                     rows += [(run.first_row + doc, n, start, len(part := own[start:start + sequence]), zlib.crc32(part))
                              for n, start in enumerate(range(0, len(own), sequence))]
                 row, piece, start, length, crc = map(np.array, zip(*rows))
                 yield pa.record_batch({
                     "doc_id": ids_of.take(pa.array(row)), "piece": pa.array(piece, pa.int32()),
                     "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
-                    "ids_crc32": pa.array(crc, pa.int64())})
+                    "ids_crc32": pa.array(crc, pa.int64()), "ids": pa.ListArray.from_arrays(
+                        np.concatenate(([0], np.cumsum(length))).astype(np.int32), ids.astype(np.int32))})
 
     return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        scan, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def _patterns(counts: np.ndarray) -> np.ndarray:
@@ -191,7 +192,10 @@ def packing_plan(counts: np.ndarray) -> np.ndarray:
 
 
 def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; each sequence is filled from 0 without gaps."""
+    """``pieces(row, doc_id, piece, start, length, ids_crc32)`` with ``sequence_id`` and ``offset``.
+
+    Each sequence is filled from 0 without gaps.
+    """
     spark = pieces.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))  # splits common lengths
@@ -218,24 +222,30 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
                 .append_column("sequence_id", pa.array(row[:, 3] + rank - row[:, 1])) \
                 .append_column("offset", pa.array(row[:, 4]))
 
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "_rank").mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    return ranked.select("row", "doc_id", "piece", "start", "length", "ids_crc32", "_rank").mapInArrow(
+        place, "row long, doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+
+
+def _numbered_pieces(docs: DataFrame, vocabulary: str | None, sequence: int) -> DataFrame:
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return token_pieces(docs, vocabulary, sequence).withColumn("row", F.monotonically_increasing_id())
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, sequence: int = SEQUENCE) -> DataFrame:
-    """Token pieces of every document and their places in sequences of at most ``sequence`` ids.
+    """Token pieces of every document with their ids, and their places in sequences of at most ``sequence`` ids.
 
     ``vocabulary`` is a tokenizer file; by default a word-level one in the folder
     that ``TOKENIZER_DIR`` names.  A null or empty text is one piece that only has
-    the closing id.  Repeated rows are packed each on their own.
+    the closing id.  Repeated rows and rows without a doc_id are packed each on their own.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack(kept(token_pieces(docs, vocabulary, sequence), "token-pieces"), sequence)
+    pieces = kept(_numbered_pieces(docs, vocabulary, sequence), "token-pieces")
+    return pack(pieces.drop("ids"), sequence).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The whole ``documents`` table as packed training sequences."""
-    return pack_documents(read_table(spark, root, "documents"))
+    """Places of the whole ``documents`` table's token pieces in training sequences, without the ids."""
+    pieces = _numbered_pieces(read_table(spark, root, "documents"), None, SEQUENCE).drop("ids")
+    return pack(kept(pieces, "token-pieces")).drop("row")
 
 
 ship_by_value(__name__)
