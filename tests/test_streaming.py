@@ -86,6 +86,25 @@ def test_dual_write_counts_tool_failure(spark, tmp_path):
     assert spark.read.parquet(paths["failures"]).count() == 1
 
 
+def test_dual_write_counts_a_tool_that_cannot_be_read(spark, tmp_path):
+    src = str(tmp_path / "src")
+    paths = {k: str(tmp_path / k) for k in ["lake", "tool", "failures", "ckpt"]}
+    add_file(spark, [("a", "purchase", at(1), None)], EVENTS, src)
+
+    def run():
+        jobs.drain(jobs.dual_write(jobs.file_stream(spark, src, EVENTS), paths["lake"], paths["tool"],
+                                   paths["failures"], paths["ckpt"], trigger=DRAIN))
+    run()
+    # A deliberately damaged file in the tool's store, made for this test.
+    damaged = tmp_path / "tool" / "batch=99"
+    damaged.mkdir()
+    (damaged / "part.parquet").write_bytes(b"not parquet")
+    add_file(spark, [("b", "purchase", at(2), None)], EVENTS, src)
+    run()
+    assert spark.read.parquet(paths["lake"]).count() == 2
+    assert spark.read.parquet(paths["failures"]).count() == 1
+
+
 CHANGES = ("seq long, table_name string, op string, "
            "after struct<order_id long, user_id string, status string, amount int, created_at timestamp, "
            "updated_at timestamp>")

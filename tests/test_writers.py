@@ -173,7 +173,7 @@ def test_csv_short_lines_counted(spark, tmp_path):
     load = load_csv_orders(spark, [str(path)])
     rows = {r["id"]: r for r in load.orders.collect()}
     assert set(rows) == {1, 3} and rows[3]["amount"] is None and rows[1]["qty"] == 2
-    assert load.short_lines.count() == 1
+    assert load.counts.get["short_lines"] == 1
 
 
 def test_summary_lookup_equals_raw_count(spark, tmp_path):

@@ -12,7 +12,9 @@ disagree with the receive time near midnight.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +23,13 @@ from tidemark.operators.bursts import peak_arrivals
 from tidemark.operators.dedupe import earliest_events
 from tidemark.operators.percentiles import rank_percentiles
 from tidemark.session import scratch_dir
+from tidemark.sources.generations import read_events
 from tidemark.sources.tables import read_table
 from tidemark.sources.warehouse import load_batch
 
 FUNNEL_NAMES = ["item_view", "cart_add", "checkout_view", "purchase"]
 KNOWN_NAMES = ["page_view", "item_view", "search", "cart_add", "checkout_view", "purchase", "banner_click"]
-FIRST_DAY = dt.date(2026, 9, 10)
-LAST_DAY = dt.date(2026, 9, 16)
+HISTORY_COLUMNS = ["event_id", "name", "user_id", "duration_ms", "amount", "items", "received_at", "dt"]
 BURST_WIDTH_MICROS = 10_000
 
 
@@ -56,26 +58,6 @@ def partition_days(rows: DataFrame) -> DataFrame:
                 .select("event_id", "received_at", utc_day(t).alias("utc_day"), local_day(t).alias("local_day")))
 
 
-def day_counts(rows: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """One local day counted four ways, for every day in ``first``..``last``.
-
-    A single scan feeds two small aggregates: rows per folder day, and rows per
-    local receive day split by how far their folder day is from it.
-    """
-    spark = rows.sparkSession
-    days = spark.createDataFrame([(first, last)], "first date, last date").select(
-        F.explode(F.sequence("first", "last")).alias("day"))
-    local = local_day("received_at")
-    by_folder = rows.groupBy(F.col("dt").alias("day")).agg(F.count(F.lit(1)).alias("by_folder"))
-    by_time = rows.groupBy(local.alias("day")).agg(
-        F.count(F.lit(1)).alias("by_time"),
-        F.count_if(F.col("dt") == local).alias("by_both"),
-        F.count_if(F.abs(F.datediff(F.col("dt"), local)) <= 1).alias("widened"))
-    out = days.join(by_folder, "day", "left").join(by_time, "day", "left")
-    return out.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                               for c in ["by_folder", "by_time", "by_both", "widened"]])
-
-
 def summary_from(rows: DataFrame) -> DataFrame:
     return rows.groupBy("dt", "name").agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount"))
 
@@ -140,8 +122,12 @@ def lag_profile(deduped: DataFrame) -> DataFrame:
         .select("device", "local_day", "n", "ahead", "p50", "p95", "p99", "max_ms")
 
 
-def durations_with_alias(deduped: DataFrame) -> DataFrame:
-    return deduped.select("event_id", "dt", F.coalesce("duration_ms", "dwell_ms").alias("duration_ms"))
+def event_durations(spark: SparkSession, raw: str, strict: bool = False) -> DataFrame:
+    """How long each event took, from raw files in which the field has either of its names.
+
+    A ``strict`` read fails if some files lack the name that others have.
+    """
+    return earliest_events(read_events(spark, raw, strict)).select("event_id", "dt", "duration_ms")
 
 
 def payload_amount(payload) -> F.Column:
@@ -161,6 +147,53 @@ def payload_amount(payload) -> F.Column:
              .when((kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) & whole, number.cast("long")))
 
 
+def _is_whole(value) -> F.Column:
+    """Whether a variant is a JSON number without a fraction."""
+    number = F.try_variant_get(value, "$", "double")
+    kind = F.schema_of_variant(value)
+    return ~kind.isin("STRING", "BOOLEAN", "VOID") & F.coalesce(number == F.floor(number), F.lit(False))
+
+
+def with_items(events: DataFrame) -> DataFrame:
+    """``events`` with the payload's ``items``, and whether the payload is ``readable``.
+
+    Old payloads name one item (``itemId``), new ones a list (``items``), which wins if
+    both are there.  A JSON null counts as absent.  A payload is unreadable if it isn't
+    a JSON object or names items by anything but whole numbers.
+    """
+    rows = events.withColumn("_v", F.try_parse_json("payload"))
+    rows = rows.withColumn("_one", F.try_variant_get("_v", "$.itemId", "variant")) \
+               .withColumn("_many", F.try_variant_get("_v", "$.items", "variant"))
+    given = lambda c: F.col(c).isNotNull() & ~F.is_variant_null(c)
+    rows = rows.withColumn("_list", F.try_variant_get("_many", "$", "array<variant>"))
+    is_list = F.col("_list").isNotNull() & F.forall("_list", lambda v: F.coalesce(_is_whole(v), F.lit(False)))
+    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    readable = is_object & (~given("_one") | _is_whole(F.col("_one"))) & (~given("_many") | is_list)
+    number = lambda v: F.try_variant_get(v, "$", "bigint")
+    items = F.when(given("_many"), F.transform("_list", number)).when(given("_one"), F.array(number(F.col("_one"))))
+    return rows.withColumn("readable", F.col("payload").isNull() | F.coalesce(readable, F.lit(False))) \
+               .withColumn("items", F.when(F.col("readable"), items)).drop("_v", "_one", "_many", "_list")
+
+
+def rebuild_history(spark: SparkSession, raw: str, out: str) -> tuple[str, str]:
+    """Build the warehouse table of events anew from the raw files of all schema generations.
+
+    Each event is written once, as first received, in one schema; events with an
+    unreadable payload go whole to a quarantine table instead.  Both tables are written
+    to a new folder under ``out``, so a rerun writes the same tables again beside them
+    and readers change over when they like.  Returns the paths of table and quarantine.
+    """
+    build = f"{out.rstrip('/')}/{uuid.uuid4().hex}"
+    events, quarantine = f"{build}/events", f"{build}/quarantine"
+    rows = with_items(earliest_events(read_events(spark, raw))).persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.where("readable").select(*HISTORY_COLUMNS).write.partitionBy("dt").parquet(events)
+        rows.where("NOT readable").drop("readable", "items").write.parquet(quarantine)
+    finally:
+        rows.unpersist()
+    return events, quarantine
+
+
 def retyped_amounts(deduped: DataFrame) -> DataFrame:
     amount = payload_amount(F.col("payload"))
     return (deduped.where(F.col("name") == "purchase").select("dt", amount.alias("_a"))
@@ -198,11 +231,6 @@ def partition_day_derive(spark: SparkSession, root: str) -> DataFrame:
     return partition_days(events(spark, root))
 
 
-def local_day_event_count(spark: SparkSession, root: str, first: dt.date = FIRST_DAY,
-                          last: dt.date = LAST_DAY) -> DataFrame:
-    return day_counts(events(spark, root).select("dt", "received_at"), first, last)
-
-
 def folder_boundary_audit(spark: SparkSession, root: str) -> DataFrame:
     return boundary_counts(events(spark, root))
 
@@ -236,10 +264,6 @@ def ingest_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     return lag_profile(deduped_events(spark, root))
 
 
-def rename_drift_read(spark: SparkSession, root: str) -> DataFrame:
-    return durations_with_alias(deduped_events(spark, root))
-
-
 def retype_drift_read(spark: SparkSession, root: str) -> DataFrame:
     return retyped_amounts(deduped_events(spark, root))
 
@@ -260,9 +284,14 @@ def build_summary(rows: DataFrame, path: str) -> str:
     return path
 
 
+def day_summary(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
+    """Events and amount per name of one day from a stored summary."""
+    return spark.read.parquet(path).where(F.col("dt") == F.lit(day))
+
+
 def summary_lookup(spark: SparkSession, path: str, day: dt.date, name: str) -> DataFrame:
     """Events and amount for one (day, name) from a stored summary."""
-    return spark.read.parquet(path).where((F.col("dt") == F.lit(day)) & (F.col("name") == F.lit(name)))
+    return day_summary(spark, path, day).where(F.col("name") == F.lit(name))
 
 
 def idempotent_event_load(spark: SparkSession, root: str) -> DataFrame:
@@ -310,16 +339,6 @@ SELECT DISTINCT event_id, received_at,
 FROM lake_events
 """
 
-LOCAL_DAY_EVENT_COUNT_SQL = f"""
-WITH days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2026-09-10', DATE '2026-09-16', INTERVAL 1 DAY) t(d)),
-ev AS (SELECT dt, {_LOCAL_DAY.format(col='received_at')} AS ld FROM lake_events)
-SELECT day,
-  (SELECT count(*) FROM ev WHERE dt = day) AS by_folder,
-  (SELECT count(*) FROM ev WHERE ld = day) AS by_time,
-  (SELECT count(*) FROM ev WHERE dt = day AND ld = day) AS by_both,
-  (SELECT count(*) FROM ev WHERE dt BETWEEN day - 1 AND day + 1 AND ld = day) AS widened
-FROM days
-"""
 
 DAILY_SUMMARY_BUILD_SQL = """
 SELECT dt, name, count(*) AS events, sum(amount) AS amount FROM lake_events GROUP BY dt, name
@@ -407,9 +426,6 @@ SELECT device, local_day, count(lag_ms) AS n, count(*) FILTER (WHERE lag_ms < 0)
 FROM l GROUP BY device, local_day
 """
 
-RENAME_DRIFT_READ_SQL = f"""
-SELECT event_id, dt, coalesce(duration_ms, dwell_ms) AS duration_ms FROM ({DEDUPED_EVENTS_SQL})
-"""
 
 RETYPE_DRIFT_READ_SQL = f"""
 WITH p AS (

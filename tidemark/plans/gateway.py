@@ -184,13 +184,12 @@ def lake_rows(screened: DataFrame) -> DataFrame:
 
 
 def land_intake(spark: SparkSession, screened: DataFrame, lake_path: str, quarantine_path: str) -> None:
-    """Write rejected rows to quarantine and new accepted events to the lake by ``dt``.
+    """Write rejected rows whole to quarantine, with their reason, and new accepted events to the lake by ``dt``.
 
     Events whose key is already in the lake are skipped, so running the job
     again on the same input writes nothing new.
     """
-    (screened.where(~F.col("accepted"))
-             .select("request_id", "seq", "insert_id", "reason", "request_at")
+    (screened.where(~F.col("accepted")).drop("accepted")
              .write.mode("overwrite").parquet(quarantine_path))
     new = lake_rows(screened)
     landed = read_if_exists(spark, lake_path)
@@ -235,7 +234,7 @@ def collect_events(spark: SparkSession, rows: DataFrame, root: str, batch_id: st
     """
     base = root.rstrip("/")
     checked = collected_rows(rows)
-    (checked.where(F.col("reason").isNotNull()).select("request_id", "seq", "insert_id", "reason")
+    (checked.where(F.col("reason").isNotNull())
             .write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}"))
     accepted = checked.where(F.col("reason").isNull())
     raw = accepted.select(F.col("insert_id").alias("event_id"), F.col("event_type").alias("name"),

@@ -12,13 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import local_day_range, ts_literal
+from tidemark.functions.calendar import local_day, local_day_range, ts_literal
+from tidemark.plans.events import build_summary, day_summary
 from tidemark.session import scratch_dir
 from tidemark.sources.footprint import files_by_prefix, footprint
 from tidemark.sources.lake import LAYOUTS, append_hourly, read_layout, rewrite_days, write_layout
 from tidemark.sources.tables import read_table
 
 FILES_PER_DAY = 24
+DAYS = [dt.date(2026, 9, day) for day in range(10, 17)]
 FOOTPRINT_COLUMNS = ["name", "amount", "user_id"]
 
 
@@ -77,9 +79,52 @@ def local_day_rows(spark: SparkSession, path: str, day, form: str = "widened") -
     return rows.where(test)
 
 
+def local_day_counts(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
+    """Rows of each local day in a day-folder copy, counted by folder, by time, by both and in the widened form.
+
+    The widened form reads three folders for each day.
+    """
+    rows, local = spark.read.parquet(path).select("dt", "received_at"), local_day("received_at")
+    one = F.count(F.lit(1))
+    parts = [spark.createDataFrame([(day,) for day in days], "day date"),
+             rows.groupBy(F.col("dt").alias("day")).agg(one.alias("by_folder")),
+             rows.groupBy(local.alias("day")).agg(one.alias("by_time"), F.count_if(F.col("dt") == local).alias("by_both")),
+             reduce(DataFrame.unionByName, [local_day_rows(spark, path, day).agg(F.lit(day).alias("day"), one.alias("widened"))
+                                            for day in days])]
+    out = reduce(lambda a, b: a.join(b, "day", "left"), parts)
+    return out.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                               for c in ["by_folder", "by_time", "by_both", "widened"]])
+
+
+def day_report(spark: SparkSession, lake: str, summary: str, day: dt.date) -> DataFrame:
+    """One local day per event name: exact counts by receive time beside the stored summary's answer.
+
+    The exact side opens the day's folder and its neighbours, since events received near
+    midnight may lie there.  The summary knows folder days only, so the two can differ.
+    """
+    exact = local_day_rows(spark, lake, day).groupBy("name").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"), F.sum("amount").alias("amount"))
+    stored = day_summary(spark, summary, day).select("name", F.col("events").alias("summary_events"))
+    return exact.join(stored, "name", "full").select("name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("events", "users")],
+                                                     "amount", F.coalesce("summary_events", F.lit(0)).alias("summary_events"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
+def local_day_event_count(spark: SparkSession, root: str, days: list[dt.date] = DAYS) -> DataFrame:
+    return local_day_counts(spark, _day_copy(spark, root, "local_day_event_count"), days)
+
+
+def local_day_report(spark: SparkSession, root: str, day: dt.date = DAYS[-1]) -> DataFrame:
+    summary = build_summary(events(spark, root), f"{scratch_dir(spark, 'local_day_report')}/summary")
+    return day_report(spark, _day_copy(spark, root, "local_day_report"), summary, day)
+
+
+def _day_copy(spark: SparkSession, root: str, job: str) -> str:
+    return write_layout(events(spark, root), f"{scratch_dir(spark, job)}/events", "parquet_by_day")
+
+
 def lake_layout_conversion(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_dir(spark, "lake_layout_conversion")
     return layout_counts(spark, convert_layouts(spark, events(spark, root), base))
@@ -101,9 +146,7 @@ def hourly_raw_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partitioned_scan_count(spark: SparkSession, root: str) -> DataFrame:
-    path = write_layout(events(spark, root), f"{scratch_dir(spark, 'partitioned_scan_count')}/events",
-                        "parquet_by_day")
-    return scan_day_copy(spark, path)
+    return scan_day_copy(spark, _day_copy(spark, root, "partitioned_scan_count"))
 
 
 def lake_footprint_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -130,6 +173,28 @@ FROM lake_events CROSS JOIN (VALUES ('json_flat'), ('json_by_day'), ('parquet_fl
 GROUP BY layout, dt
 """
 
+LOCAL_DAY_EVENT_COUNT_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2026-09-10', DATE '2026-09-16', INTERVAL 1 DAY) t(d)),
+ev AS (SELECT dt, CAST(make_timestamp(epoch_us(received_at) + 32400000000) AS DATE) AS ld FROM lake_events)
+SELECT day,
+  (SELECT count(*) FROM ev WHERE dt = day) AS by_folder,
+  (SELECT count(*) FROM ev WHERE ld = day) AS by_time,
+  (SELECT count(*) FROM ev WHERE dt = day AND ld = day) AS by_both,
+  (SELECT count(*) FROM ev WHERE dt BETWEEN day - 1 AND day + 1 AND ld = day) AS widened
+FROM days
+"""
+
+LOCAL_DAY_REPORT_SQL = """
+WITH exact AS (
+  SELECT name, count(*) AS events, count(DISTINCT user_id) AS users, sum(amount) AS amount FROM lake_events
+  WHERE dt BETWEEN DATE '2026-09-15' AND DATE '2026-09-17'
+    AND received_at >= TIMESTAMPTZ '2026-09-15 15:00:00+00' AND received_at < TIMESTAMPTZ '2026-09-16 15:00:00+00'
+  GROUP BY name),
+stored AS (SELECT name, count(*) AS summary_events FROM lake_events WHERE dt = DATE '2026-09-16' GROUP BY name)
+SELECT name, coalesce(events, 0) AS events, coalesce(users, 0) AS users, amount, coalesce(summary_events, 0) AS summary_events
+FROM exact FULL JOIN stored USING (name)
+"""
+
 HOURLY_RAW_SINK_SQL = """
 SELECT CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS utc_dt,
        CAST(hour(make_timestamp(epoch_us(received_at))) AS INTEGER) AS hour, count(*) AS rows

@@ -58,6 +58,29 @@ def union_dump_and_changes(dump: DataFrame, landed: DataFrame) -> DataFrame:
     return snapshot.unionByName(changes, allowMissingColumns=True).select(*UNION_COLUMNS)
 
 
+def history_from(dump: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every state that each order had, with the time from and until which it held.
+
+    The dump's row is an order's first version.  Each landed insert or update begins the
+    next one when it was committed, and any landed row ends the one before.  So an order
+    has at most one open version (``valid_to`` is null), and a deleted order has none.
+    """
+    first = dump_orders(dump).withColumn("valid_from", F.col("updated_at")).withColumn("deleted", F.lit(False))
+    later = landed.where("order_id IS NOT NULL").select(*ORDER_COLUMNS, F.col("commit_ts").alias("valid_from"), "deleted", "seq")
+    in_order = Window.partitionBy("order_id").orderBy(F.col("seq").asc_nulls_first())
+    number = F.count_if(~F.col("deleted")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return first.unionByName(later, allowMissingColumns=True) \
+        .select(*ORDER_COLUMNS, "deleted", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"),
+                number.cast("int").alias("version")) \
+        .where("NOT deleted").select("order_id", "version", "user_id", "status", "amount", "valid_from", "valid_to")
+
+
+def orders_at(history: DataFrame, time: dt.datetime) -> DataFrame:
+    """The orders that existed at a time, as they were then, from their history."""
+    at = ts_literal(time)
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
 def newest_rows(candidates: DataFrame) -> DataFrame:
     """Newest row per order (tombstones still present)."""
     return first_per_key(candidates, ["order_id"], [
@@ -219,24 +242,26 @@ def upsert_order_state(spark: SparkSession, dump: DataFrame, landed: DataFrame,
     overwrite.  Deleted orders stay as rows with ``deleted`` true, so a touched
     range is never empty; ``read_order_state`` hides them.  After each day the
     day and its last log sequence are recorded in ``state_root/_applied``; a later
-    run applies every record after that sequence, also late ones of a recorded day.  Applying a day twice gives the same table, so a stop
-    half way through a swap is repaired by the rerun.  Returns the table path.
+    run applies the records of new days, and those of a recorded day that come after
+    its sequence.  Applying a day twice gives the same table, so a stop half way through
+    a swap is repaired by the rerun.  Returns the table path.
     """
     root = state_root.rstrip("/")
     current = f"{root}/current"
     applied = read_if_exists(spark, f"{root}/_applied")
-    last_seq = applied.agg(F.max("last_seq")).first()[0] if applied is not None else None
-    if last_seq is not None:
-        landed = landed.where(F.col("seq") > last_seq)
+    if applied is not None:
+        done = applied.groupBy(F.col("batch_day").alias("_day")).agg(F.max("last_seq").alias("_seq"))
+        landed = landed.join(done, local_day("commit_ts") == F.col("_day"), "left") \
+                       .where("_seq IS NULL OR seq > _seq").drop("_day", "_seq")
     days = landed.groupBy(local_day("commit_ts").alias("d")).agg(F.max("seq")).orderBy("d").collect()
-    if last_seq is None and not _exists(spark, f"{root}/_initial"):
-        start = dump_orders(dump).withColumn("deleted", F.lit(False))
-        _with_bucket(start, bucket_width).write.mode("overwrite").partitionBy("bucket").parquet(current)
+    start = _with_bucket(dump_orders(dump).withColumn("deleted", F.lit(False)), bucket_width)
+    if applied is None and not _exists(spark, f"{root}/_initial"):
+        start.write.mode("overwrite").partitionBy("bucket").parquet(current)
         spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{root}/_initial")
     for day, day_seq in days:
         batch = _with_bucket(landed.where(local_day("commit_ts") == F.lit(day)), bucket_width)
         touched = batch.select(F.col("bucket").alias("_touched")).distinct()
-        state = spark.read.parquet(current)
+        state = spark.read.schema(start.schema).parquet(current)
         state = state.join(touched, state["bucket"].eqNullSafe(touched["_touched"]), "left_semi")
         merged = _with_bucket(apply_change_batch(state.drop("bucket"), batch.drop("bucket"), keep_deletes=True),
                               bucket_width)
@@ -284,6 +309,12 @@ def snapshot_change_union(spark: SparkSession, root: str) -> DataFrame:
     return union_candidates(spark, root)
 
 
+def order_history_build(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{scratch_dir(spark, 'order_history_build')}/history"
+    history_from(read_table(spark, root, "order_dump"), land_changes(read_table(spark, root, "change_records"))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def order_current_state(spark: SparkSession, root: str) -> DataFrame:
     return current_orders(spark, root)
 
@@ -353,6 +384,18 @@ FROM change_records
 WHERE table_name = 'shop.orders' AND op IN ('insert', 'update', 'delete')
 """
 
+ORDER_HISTORY_BUILD_SQL = f"""
+WITH steps AS (
+  SELECT DISTINCT ON (order_id) order_id, user_id, status, amount, updated_at AS valid_from, false AS deleted, -1 AS seq FROM order_dump
+  UNION ALL
+  SELECT order_id, user_id, status, amount, commit_ts, deleted, seq
+  FROM ({LANDED_CHANGES_SQL}) WHERE order_id IS NOT NULL),
+spans AS (SELECT *, lead(valid_from) OVER (PARTITION BY order_id ORDER BY seq) AS valid_to FROM steps)
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY seq) AS INTEGER) AS version,
+       user_id, status, amount, valid_from, valid_to
+FROM spans WHERE NOT deleted
+"""
+
 UNION_CANDIDATES_SQL = f"""
 SELECT order_id, user_id, status, amount, created_at, updated_at, deleted, dump_label, exported_at,
        CAST(NULL AS BIGINT) AS seq, CAST(NULL AS VARCHAR) AS op

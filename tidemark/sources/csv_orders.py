@@ -1,8 +1,7 @@
 """Loading order lines from headed CSV text.
 
 Lines are split on commas without quoting.  The header line is dropped, lines
-with fewer than seven fields are set aside (and can be counted) without
-failing the load, and fields beyond the seventh are ignored.  Values that do
+with fewer than seven fields are counted and dropped without failing the load, and fields beyond the seventh are ignored.  Values that do
 not parse become null rather than failing the job.
 """
 
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ORDER_FIELDS = ["id", "user_id", "sku", "qty", "amount", "status", "created_at"]
@@ -19,16 +18,19 @@ HEADER = ",".join(ORDER_FIELDS)
 
 
 class CsvLoad(NamedTuple):
+    """Loaded orders; ``counts.get["short_lines"]`` says how many lines were dropped once the orders were read."""
+
     orders: DataFrame
-    short_lines: DataFrame
+    counts: Observation
 
 
 def load_csv_orders(spark: SparkSession, paths: list[str]) -> CsvLoad:
-    """Typed order rows, and the short lines that were dropped."""
+    """Typed order rows, and a count of the short lines that were dropped, made in the same pass."""
     lines = spark.read.text(list(paths)).where(F.col("value") != F.lit(HEADER))
     fields = lines.withColumn("_f", F.split(F.col("value"), ",", -1))
-    full = fields.where(F.size("_f") >= len(ORDER_FIELDS))
-    short = fields.where(F.size("_f") < len(ORDER_FIELDS)).select("value")
+    counts = Observation()
+    full = fields.observe(counts, F.count_if(F.size("_f") < len(ORDER_FIELDS)).alias("short_lines")) \
+                 .where(F.size("_f") >= len(ORDER_FIELDS))
     typed = [F.get(F.col("_f"), i).try_cast(t).alias(name) if t != "string" else F.get(F.col("_f"), i).alias(name)
              for i, (name, t) in enumerate(zip(ORDER_FIELDS, ORDER_TYPES))]
-    return CsvLoad(full.select(*typed), short)
+    return CsvLoad(full.select(*typed), counts)

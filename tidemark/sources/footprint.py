@@ -22,7 +22,8 @@ ship_by_value(__name__)
 COLUMN_BYTES_SCHEMA = "path string, column string, compressed_bytes long, uncompressed_bytes long"
 
 
-def _open_metadata(path: str):
+def open_metadata(path: str):
+    """The footer of a Parquet file that Spark's file listing named."""
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
     if path.startswith("file:"):
@@ -43,7 +44,7 @@ def _footer_sizes(columns: list[str]):
         for batch in batches:
             out = []
             for path in batch["path"]:
-                meta = _open_metadata(path)
+                meta = open_metadata(path)
                 sizes: dict[str, list[int]] = {}
                 for rg in range(meta.num_row_groups):
                     group = meta.row_group(rg)

@@ -182,14 +182,14 @@ def dual_write(stream: DataFrame, lake: str, tool: str, failures: str, checkpoin
     def _to_tool(rows: DataFrame, batch_id: int) -> None:
         funnel = first_per_key(rows.where(F.col("name").isin(*FUNNEL_NAMES)), ["event_id"],
                                [F.col("received_at").asc()])
-        held = _tool_ids(spark, tool, batch_id)
-        if held is not None:
-            ids, _ = broadcast_if_small(funnel.select("event_id"))
-            seen = held.join(ids, "event_id", "left_semi")
-            funnel = funnel.join(seen, "event_id", "left_anti")
+        ids, _ = broadcast_if_small(funnel.select("event_id"))  # our own fault if this fails, so the batch does too
         try:
+            held = _tool_ids(spark, tool, batch_id)
+            if held is not None:
+                seen = held.join(ids, "event_id", "left_semi")
+                funnel = funnel.join(seen, "event_id", "left_anti")
             tool_writer(funnel, _batch_folder(tool, batch_id))
-        except Exception as failure:  # the tool is down: count it, keep the lake write
+        except Exception as failure:  # the tool can't be read or written: count it, keep the lake write
             spark.createDataFrame([(batch_id, str(failure))], "batch_id long, error string") \
                  .write.mode("overwrite").parquet(_batch_folder(failures, batch_id))
 
