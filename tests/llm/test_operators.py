@@ -158,11 +158,34 @@ def test_benchmark_items(docs, nothing, spark):
     items = spark.createDataFrame([(1, ITEM.upper()), (2, prose(25)), (3, None), (4, ""), (None, ITEM), (5, "short")],
                                   "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()}
-    assert found == {(12, 1), (11, 5)}
-    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == set(TEXTS) - {11, 12}
+    assert found == {(12, 1), (10, 5), (11, 5)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == set(TEXTS) - {12}
     assert decontamination.contained_items(nothing, items).count() == 0
 
 
+def test_benchmark_items_against_brute_force(spark):
+    # Texts made up for this test: items of many lengths, some with changed words, inside longer texts.
+    split = lambda text: re.findall(r"[a-z0-9]+|[\u4e00-\u9fff]", text.lower())
+    items = {i: prose(int(n)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 9, 15, 40, 120, 300])}
+    items |= {50: "東京の首都は何ですか。答えは東京です", 51: "北京"}
+    texts = {}
+    for i, item in items.items():
+        texts[len(texts)] = f"{prose(50)} {item} {prose(200)}"
+        texts[len(texts)] = f"{prose(9)}, {edited(item, 30)}! {prose(9)}"
+        texts[len(texts)] = f"{prose(9)} {edited(item, 12)} {prose(900)}"
+    texts[len(texts)] = "昨日、" + items[50] + "と書いた。" + items[51]
+    wanted = set()
+    for doc, text in texts.items():
+        for i, item in items.items():
+            n = min(5, len(split(item)))
+            grams = lambda words: {tuple(words[k:k + n]) for k in range(len(words) - n + 1)}
+            if len(grams(split(item)) & grams(split(text))) >= 0.8 * len(grams(split(item))):
+                wanted.add((doc, i))
+    frame = lambda rows, name: spark.createDataFrame(list(rows.items()), f"{name} long, text string")
+    found = decontamination.contained_items(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted and len(wanted) > 20
+
+
 def test_repeated_passages(docs, nothing):
     owner = {}
     for doc in sorted(TEXTS):
