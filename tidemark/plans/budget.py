@@ -7,13 +7,15 @@ row per benefit; every budget promotion appears even without payments.
 
 Eligibility promotions are price floors: a product qualifies when its price is
 at least the floor.  The backfill finds qualifying (condition, product) pairs
-not yet assigned, for all conditions at once, and appends them with a
-versioned commit so that two concurrent runs cannot assign a pair twice.
+not yet assigned, for all conditions at once.  Each run writes its pairs to a
+folder of its own; runs at the same time may find the same pairs, and reading the
+assignments drops the repeats.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.calendar import local_day, local_day_range, ts_literal
 from tidemark.operators.joins import join_at_least
 from tidemark.session import scratch_dir
-from tidemark.sources.commits import commit_append, read_versions
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_if_exists, read_table
 
 PERIOD_FIRST = dt.date(2026, 3, 1)
 PERIOD_LAST = dt.date(2026, 3, 31)
@@ -61,13 +62,20 @@ def backfill(spark: SparkSession, promotions: DataFrame, prices: DataFrame, assi
              table_root: str) -> int:
     """Append unassigned eligible pairs to the assignment table at ``table_root``.
 
-    The table's committed versions count as assigned together with ``assigned``;
-    a second run right after adds nothing.  Returns the number of pairs added.
+    What earlier runs added counts as assigned together with ``assigned``, so a second
+    run right after adds nothing.  Returns the number of pairs written.
     """
-    def new_rows(current: DataFrame) -> DataFrame:
-        taken = assigned.select("condition_id", "product_id").unionByName(current)
-        return unassigned_pairs(promotions, prices, taken).select("condition_id", "product_id")
-    return commit_append(spark, table_root, ASSIGNMENT_SCHEMA, new_rows)
+    taken = assigned.select("condition_id", "product_id").unionByName(read_assignments(spark, table_root))
+    run = f"{table_root.rstrip('/')}/run={uuid.uuid4().hex}"
+    unassigned_pairs(promotions, prices, taken).select("condition_id", "product_id").write.parquet(run)
+    return spark.read.schema(ASSIGNMENT_SCHEMA).parquet(run).count()
+
+
+def read_assignments(spark: SparkSession, table_root: str) -> DataFrame:
+    """The pairs that backfill runs added, each once however many runs found it."""
+    if read_if_exists(spark, table_root) is None:
+        return spark.createDataFrame([], ASSIGNMENT_SCHEMA)
+    return spark.read.schema(ASSIGNMENT_SCHEMA).parquet(table_root).select("condition_id", "product_id").distinct()
 
 
 def overruns(promotions: DataFrame, payments: DataFrame) -> DataFrame:
@@ -124,7 +132,7 @@ def eligibility_backfill(spark: SparkSession, root: str) -> DataFrame:
     assigned = read_table(spark, root, "promo_assignments")
     table_root = scratch_dir(spark, "eligibility_backfill")
     backfill(spark, promotions, prices, assigned, table_root)
-    added = read_versions(spark, table_root, ASSIGNMENT_SCHEMA)
+    added = read_assignments(spark, table_root)
     return eligible_pairs(promotions, prices).join(added, ["condition_id", "product_id"], "left_semi")
 
 
