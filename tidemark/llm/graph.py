@@ -34,3 +34,34 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
         if moved.where("changed").isEmpty():
             return labels
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups(node, component)`` after joining those that ``links(a, b)`` connect.
+
+    Only links between different groups are followed, once for each pair of groups.  A
+    node without a group is one of its own.
+    """
+    group = lambda of: groups.select(F.col("node").alias(of), F.col("component").alias(f"group_{of}"))
+    between = links.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+        "a", "b", F.coalesce("group_a", "a").alias("x"), F.coalesce("group_b", "b").alias("y"))
+    between = kept(between.where("x != y"), "between-groups")
+    if between.isEmpty():
+        return groups
+    moved = components(between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    alone = between.select(F.explode(F.array("a", "b")).alias("node")).distinct() \
+                   .join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))
+    moved = moved.select(F.col("node").alias("component"), F.col("component").alias("now"))
+    return kept(groups.unionByName(alone).join(moved, "component", "left")
+                      .select("node", F.coalesce("now", "component").alias("component")), "groups")
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes of ``links(a, b)`` with a < b; the component is its smallest node.
+
+    Each node first joins its smallest partner, so that the search for components runs
+    over few groups where many nodes share theirs.
+    """
+    smallest = kept(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component")), "smallest")
+    heads = links.select(F.col("a").alias("node")).distinct().join(smallest, "node", "left_anti")
+    return merged(smallest.unionByName(heads.select("node", F.col("node").alias("component"))), links)

@@ -11,8 +11,9 @@ probability of their weighted Jaccard similarity.
 Signatures are cut into bands.  Documents that agree in a whole band meet in a
 bucket, where each is compared with the bucket's first document, exactly and on
 all shingles.  Members that are not similar to the first may still be so to each
-other; an overlap join on how they differ from the first finds those pairs, so a
-group of many copies never makes all its pairs.
+other; an overlap join on how they differ from the first finds those pairs.  It looks
+at few members at a time and merges groups in between, so a group of many copies
+never makes all its pairs.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.graph import components, kept
+from tidemark.llm.graph import kept, linked_groups, merged
 from tidemark.llm.textscan import Run, mix, runs, within
 from tidemark.session import ship_by_value
 from tidemark.sources.tables import read_table
@@ -34,7 +35,10 @@ SIMILARITY = 0.8
 #: Bands and rows: a pair at similarity 0.8 meets in no band with probability 5e-8.
 BANDS, ROWS = 32, 4
 #: So many of a member's first differences are at hand to tell whether a pair was found before; more only save work.
-HEAD = 32
+#: 31 bits of each are enough: a pair is lost to chance less often than for want of a common band.
+HEAD = 16
+#: About so many members of a bucket meet at first, and so many times as many in every later round.
+FIRST_PARTY, PARTY_GROWTH = 8, 16
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -174,20 +178,19 @@ def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long, size int, unlike array<long>")
 
 
-def _similar_members(stars: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of members of one star that may be similar though they are in different groups.
+def _short(shingle: Column) -> Column:
+    return shingle.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
 
-    ``stars(a, b, component, apart)`` has members b that were compared with the leader
-    a, and whether they are outside its group.
-    Two members differ in what exactly one of them does not share with the leader,
+
+def _common_differences(stars: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """For each member b of a star, the shingles (``marks``) where a similar member may meet it.
+
+    Two members differ in what exactly one of them does not share with the leader a,
     so similar members must have much of their differences in common.  That is an
     overlap join on these small sets: ordered by how many members have each
     element, rarest first, the first common element must leave enough room behind it.
-    Each row brings the first elements of its member up to itself, so that two
-    members meet at the first element they have in common and not at every one.
     """
-    each = _differences(stars.select("a", "b"), sets).join(stars, ["a", "b"]) \
-        .select("a", "b", "component", "apart", "size", F.size("unlike").alias("n"), F.explode("unlike").alias("shingle"))
+    each = _differences(stars, sets).select("a", "b", "size", F.size("unlike").alias("n"), F.explode("unlike").alias("shingle"))
     each = kept(each, "differences")
     common = each.groupBy("a", "shingle").count()
     order = Window.partitionBy("a", "b").orderBy("count", "shingle")
@@ -195,20 +198,65 @@ def _similar_members(stars: DataFrame, sets: DataFrame, similarity: float) -> Da
     # Whatever the other member is, this much must be common.
     share = (1 - similarity) / (1 + similarity)
     each = each.where(F.col("room") >= F.col("n") - F.col("size") * (1 + 1 / similarity) * share - 1e-6)
-    each = each.withColumn("place", F.row_number().over(order)).withColumn(
-        "head", F.collect_list(F.when(F.col("place") <= HEAD, F.col("shingle"))).over(
-            order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("count", "place")
-    each = kept(each, "common-differences")
-    other = each.select("a", "shingle", *(F.col(c).alias(f"other_{c}")
-                                          for c in ("b", "component", "apart", "size", "n", "room", "head")))
-    most = (F.col("size") + F.col("other_size")) * share
+    marks = F.sort_array(F.collect_list(F.struct("count", "shingle", "room")))
+    return kept(each.groupBy("a", "b", "size", "n").agg(marks.alias("marks")), "common-differences")
+
+
+def _in_several_groups(members: DataFrame, groups: DataFrame, met: int) -> DataFrame:
+    """The members with each mark that more than ``met`` of them and several groups have.
+
+    Each row has the member's group and the largest one there.  It also brings the
+    member's first marks up to its own, so that two members meet at the first mark
+    they have in common and not at every one.
+    """
+    own = groups.select(F.col("node").alias("b"), "component")
+    each = members.join(own, "b", "left").select(
+        "a", "b", "size", "n", F.coalesce("component", "b").alias("component"),
+        F.transform(F.slice("marks", 1, HEAD), lambda m: _short(m["shingle"])).alias("head"),
+        F.explode(F.filter(F.transform("marks", lambda m, i: F.struct(m["count"].alias("count"), m["shingle"].alias("shingle"),
+                                                                      m["room"].alias("room"), (i + 1).alias("place"))),
+                           lambda m: m["count"] > met)).alias("mark"))
+    each = each.select("a", "b", "size", "n", "component", "mark.count", "mark.shingle", "mark.room",
+                       F.slice("head", F.lit(1), F.col("mark.place")).alias("head"))
+    sizes = each.groupBy("a", "shingle", "component").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("a", "shingle").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
+                                                F.count("*").alias("groups")).where("groups > 1").drop("groups")
+    return each.join(largest, ["a", "shingle"])
+
+
+def _meetings(each: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` from different groups that meet at a common mark, among about ``width`` members each.
+
+    The members of the largest group are found by the others and don't look for partners.
+    """
+    each = each.withColumn("table", F.pmod(F.xxhash64("b"), F.ceil(F.col("count") / width)))
+    other = each.select("a", "shingle", "table", *(F.col(c).alias(f"other_{c}") for c in ("b", "component", "size", "n", "room", "head")))
+    most = (F.col("size") + F.col("other_size")) * (1 - similarity) / (1 + similarity)
     need = (F.col("n") + F.col("other_n") - most) / 2 - 1e-6
-    # Members with many common elements meet at the first of them, and once where both are apart.
-    first = F.coalesce(F.get(F.array_intersect("head", "other_head"), F.lit(0)), F.col("shingle")) == F.col("shingle")
-    once = ~F.col("other_apart") | (F.col("b") < F.col("other_b"))
-    return each.where("apart").join(other, ["a", "shingle"]).where(
-        (F.col("component") != F.col("other_component")) & (F.col("room") >= need) & (F.col("other_room") >= need)
-        & once & first).select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b")).distinct()
+    # Members with many common marks meet at the first of them.
+    here = _short(F.col("shingle"))
+    first = F.coalesce(F.get(F.array_intersect("head", "other_head"), F.lit(0)), here) == here
+    return each.where("component != largest").join(other, ["a", "shingle", "table"]).where(
+        (F.col("component") != F.col("other_component")) & (F.col("room") >= need) & (F.col("other_room") >= need) & first) \
+        .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b")).distinct()
+
+
+def _joined_members(stars: DataFrame, sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """``groups`` merged wherever members of one star are similar though the leader is not like both.
+
+    Members with a common difference first meet in small parties, and groups that are
+    linked merge before larger ones meet.  Many copies are one group after few
+    comparisons, and in the end all members that are still apart have met.
+    """
+    members, met = _common_differences(stars, sets, similarity), 1
+    while True:
+        divided = kept(_in_several_groups(members, groups, met), "divided")
+        if divided.isEmpty():
+            return groups
+        met = FIRST_PARTY if met == 1 else PARTY_GROWTH * met
+        pairs = kept(_meetings(divided, met, similarity), "pairs")
+        if not pairs.isEmpty():
+            groups = merged(groups, _compared(pairs, sets).where(F.col("similarity") >= similarity))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
@@ -233,21 +281,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = kept(_shingle_sets(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), shingle), "shingles")
     compared = kept(_compared(stars, sets), "compared")
-    links = compared.where(F.col("similarity") >= similarity)
-    groups = components(links)
+    links = compared.where(F.col("similarity") >= similarity).select("a", "b")
+    groups = linked_groups(links)
 
     # Stars whose members are in several groups may hide links between the members.
     group = lambda of: groups.select(F.col("node").alias(of), F.col("component").alias(f"group_{of}"))
     grouped = compared.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
-        "a", "b", F.coalesce("group_a", "a").alias("own"), F.coalesce("group_b", "b").alias("component"))
-    mixed = grouped.groupBy("a").agg(F.count("*").alias("size"), F.max(F.col("own") != F.col("component")).alias("mixed")) \
-                   .where("size > 1 AND mixed")
-    stars = kept(grouped.join(kept(mixed.select("a"), "mixed"), "a").select(
-        "a", "b", "component", (F.col("own") != F.col("component")).alias("apart")), "mixed-stars")
-    pairs = _similar_members(stars, sets, similarity)
-    more = kept(_compared(pairs, sets).where(F.col("similarity") >= similarity), "more")
-    if not more.isEmpty():
-        groups = components(links.union(more))
+        "a", "b", (F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).alias("apart"))
+    mixed = grouped.groupBy("a").agg(F.count("*").alias("size"), F.max("apart").alias("mixed")).where("size > 1 AND mixed")
+    groups = _joined_members(compared.select("a", "b").join(kept(mixed.select("a"), "mixed"), "a"), sets, groups, similarity)
 
     first = sketched.select("doc_id", "same_1", "same_2").distinct() \
                     .join(texts.select("same_1", "same_2", "first_id"), ["same_1", "same_2"])
@@ -256,9 +298,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """The first document of each near-duplicate class, with all its columns."""
+    """The first document of each near-duplicate class, with all its columns.
+
+    Rows without a doc_id are compared with nothing and stay.  Of the rows with one
+    doc_id a single one stays, whatever their texts.
+    """
     first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns) \
+               .unionAll(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
