@@ -355,9 +355,10 @@ def test_archive_round_trip(spark, tmp_path):
         block = f"{version} 0 Made-up\n{names}\n".encode()
         content = b"filedesc://x 0.0.0.0 20010101000000 text/plain %d\n%s" % (len(block), block)
         for i, payload in enumerate(payloads):
-            body = b"HTTP/1.0 200 OK\r\nX-Number: %d\r\n\r\n%s" % (10 * version + i, payload)
+            head = b"HTTP/1.0 200 OK\r\nX-Number: %d\r\n\r\n" % (10 * version + i)
+            body = (head.replace(b"\r", b"") if i % 2 == version % 2 else head) + payload  # some with bare line feeds
             more = "200 - - 0 x.arc " if version == 2 else ""
-            content += f"http://e.example/{i} 192.0.2.1 20020304050607 text/html {more}{len(body)}\n".encode() + body + b"\n"
+            content += f"http://e.example/a b {i} 192.0.2.1 20020304050607 text/html {more}{len(body)}\n".encode() + body + b"\n"
         path = tmp_path / "arc" / f"{version}.arc"
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(gzip.compress(content) if version == 2 else content)
@@ -369,4 +370,4 @@ def test_archive_round_trip(spark, tmp_path):
         last = max(n for n in found if payloads[n % 10] == payload)
         assert (r.payload_bytes, r.payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         assert r.refers_to == (None if number == last else found[last].record_id)
-        assert r.date == "2002-03-04T05:06:07Z"
+        assert (r.date, r.uri) == ("2002-03-04T05:06:07Z", f"http://e.example/a%20b%20{number % 10}")

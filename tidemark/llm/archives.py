@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.graph import kept
 from tidemark.session import ship_by_value
 
 #: What the field names of either version's header line mean.
@@ -27,6 +29,8 @@ FIELDS = {b"URL": "uri", b"IP-address": "ip", b"Archive-date": "date", b"Content
 #: Smallest payload, in bytes, that a revisit record may stand for.
 LEAST_BYTES = 0
 END = b"\r\n\r\n"
+#: Old servers also ended header lines with a line feed alone.
+HTTP_LINE, HTTP_END = re.compile(rb"\r?\n"), re.compile(rb"\r?\n\r?\n|\Z")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -48,8 +52,9 @@ def _http_parts(block: bytes) -> tuple[dict[str, str], bytes]:
     """Headers in lower case, and payload, of an HTTP response; other content is all payload."""
     if not block.startswith(b"HTTP/"):
         return {}, block
-    head, _, payload = block.partition(END)
-    pairs = (line.partition(b":") for line in head.split(b"\r\n")[1:])
+    end = HTTP_END.search(block)
+    head, payload = block[:end.start()], block[end.end():]
+    pairs = (line.partition(b":") for line in HTTP_LINE.split(head)[1:])
     return {k.decode("latin-1").strip().lower(): v.decode("latin-1").strip() for k, _, v in pairs}, payload
 
 
@@ -69,7 +74,7 @@ def parse_arc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             at += 1
             continue
         end = content.index(b"\n", at)
-        values = content[at:end].split(b" ")
+        values = content[at:end].rsplit(b" ", len(names) - 1)  # some URLs hold spaces
         if len(values) != len(names):
             raise ValueError(f"header line doesn't fit its version: {content[at:end][:80]!r}")
         fields = {FIELDS[k]: v.decode("latin-1") for k, v in zip(names, values) if k in FIELDS}
@@ -81,7 +86,8 @@ def read_arc(spark: SparkSession, path: str, order_header: str) -> DataFrame:
     """The records of the ARC files at ``path``, gzipped or not.
 
     ``order_header`` names the HTTP header with the number that decides which of
-    several equal payloads stays a response.
+    several equal payloads stays a response.  Spaces in URLs are percent-encoded.  A
+    file whose header lines don't fit its version stops the read.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,6 +95,7 @@ def read_arc(spark: SparkSession, path: str, order_header: str) -> DataFrame:
                 rows, size = [], 0
                 for fields, block in parse_arc(plain(content.as_py())):
                     headers, payload = _http_parts(block)
+                    fields["uri"] = fields["uri"].replace(" ", "%20")
                     digest = payload_digest(payload)
                     order = headers.get(order_header.lower())
                     name = "\n".join((fields["uri"], fields["date"], digest, order or ""))
@@ -115,6 +122,7 @@ def write_warc(records: DataFrame, path: str, least_bytes: int = LEAST_BYTES) ->
     """
     first = records.select("digest", "size", F.struct("rank", "record_id").alias("first")) \
                    .where(F.col("size") >= least_bytes).groupBy(F.col("digest").alias("of")).agg(F.max("first").alias("first"))
+    first = kept(first, "first-captures")  # so that the join can split a digest that very many records have
     joined = records.join(first, F.col("digest") == F.col("of"), "left")
     revisit = (F.col("size") >= least_bytes) & (F.col("first.record_id") != F.col("record_id"))
     head = F.octet_length("block") - F.col("size")  # the HTTP headers, without the payload
