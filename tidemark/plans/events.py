@@ -94,8 +94,9 @@ def item_metric(deduped: DataFrame) -> DataFrame:
 
 def conversion(deduped: DataFrame, steps=FUNNEL_NAMES) -> DataFrame:
     """Per folder day: distinct users at each funnel step and each step's share of the previous one."""
-    users = [F.count_distinct(F.when(F.col("name") == step, F.col("user_id"))).alias(step) for step in steps]
-    out = deduped.where(F.col("user_id").isNotNull()).groupBy("dt").agg(*users)
+    reached = deduped.where(F.col("user_id").isNotNull()).groupBy("dt", "user_id").agg(
+        *[F.max(F.col("name") == step).alias(step) for step in steps])
+    out = reached.groupBy("dt").agg(*[F.count_if(step).alias(step) for step in steps])
     for prev, step in zip(steps, steps[1:]):
         out = out.withColumn(f"{step}_rate",
                              F.when(F.col(prev) > 0, F.col(step).cast("double") / F.col(prev).cast("double")))
