@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, versions
 from tidemark.streaming.jobs import DRAIN
 
 UTC = dt.timezone.utc
@@ -207,7 +207,7 @@ def test_order_state_survives_restart(spark, tmp_path):
     paths = {k: str(tmp_path / k) for k in ["updates", "ckpt"]}
 
     def run():
-        dump = jobs.file_stream(spark, dump_src, dump_schema)
+        dump = spark.read.parquet(dump_src)
         changes = jobs.file_stream(spark, src, FULL_CHANGES)
         jobs.drain(jobs.keep_order_state(dump, changes, paths["updates"], paths["ckpt"], trigger=DRAIN))
     run()
@@ -300,7 +300,7 @@ def test_order_state_replayed_batch_gives_same_state(spark, tmp_path):
     updates, ckpt = str(tmp_path / "updates"), str(tmp_path / "ckpt")
 
     def run():
-        jobs.drain(jobs.keep_order_state(jobs.file_stream(spark, dump_src, dump_schema),
+        jobs.drain(jobs.keep_order_state(spark.read.parquet(dump_src),
                                          jobs.file_stream(spark, src, FULL_CHANGES), updates, ckpt, trigger=DRAIN))
     run()
     first = sorted(map(tuple, jobs.current_order_state(spark, updates).collect()))
@@ -312,3 +312,38 @@ def test_order_state_replayed_batch_gives_same_state(spark, tmp_path):
     run()
     again = sorted(map(tuple, jobs.current_order_state(spark, updates).collect()))
     assert first == again and [r[0] for r in again] == [1] and again[0][2] == "CANCELLED"
+
+
+def test_deleted_orders_leave_the_state_and_replays_do_not_bring_them_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "WHOLE_EVERY", 2)
+    src, updates, ckpt = (str(tmp_path / k) for k in ("src", "updates", "ckpt"))
+    dump = spark.createDataFrame([(o, "u1", "PAID", 10 * o, at(0), at(0), False) for o in (1, 2, 3)],
+                                 "order_id long, user_id string, status string, amount int, created_at timestamp, "
+                                 "updated_at timestamp, deleted boolean")
+
+    def state_after(*changes):
+        add_file(spark, list(changes), FULL_CHANGES, src)
+        jobs.drain(jobs.keep_order_state(dump, jobs.file_stream(spark, src, FULL_CHANGES), updates, ckpt, trigger=DRAIN))
+        return {r["order_id"]: r["status"] for r in jobs.current_order_state(spark, updates).collect()}
+
+    update, delete = full_change(5, 2, "update", "CANCELLED"), full_change(7, 2, "delete", "CANCELLED", updated=5)
+    assert state_after(update) == {1: "PAID", 2: "CANCELLED", 3: "PAID"}
+    assert state_after(delete) == {1: "PAID", 3: "PAID"}
+    assert state_after(full_change(8, 4, "insert")) == {1: "PAID", 3: "PAID", 4: "PAID"}
+    assert {r["order_id"] for r in spark.read.parquet(f"{updates}/batch=2").collect()} == {1, 3, 4}
+    assert state_after(update, full_change(9, 1, "update", "REFUNDED")) == {1: "REFUNDED", 3: "PAID", 4: "PAID"}
+    assert state_after(update, delete) == {1: "REFUNDED", 3: "PAID", 4: "PAID"}
+    assert {r["order_id"] for r in spark.read.parquet(f"{updates}/batch=4").collect()} == {1, 3, 4}
+
+
+def test_device_counts_add_up_over_whole_and_partial_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "WHOLE_EVERY", 2)
+    src, events, quarantine, ckpt = (str(tmp_path / k) for k in ("src", "events", "quarantine", "ckpt"))
+    for first in range(0, 60, 10):  # six batches of ten rows; every other device id is missing
+        add_file(spark, [(i, 0, at(i), "dev" if i % 2 else None, "Mozilla", "https://example.com",
+                          "fa9bde5d-fbab-45ea-b6c7-d55d0cb7b192", "view", "web", "client", "2026-09-12T03:00:00Z",
+                          None, "2", "{}") for i in range(first, first + 10)], INTAKE, src)
+        jobs.drain(jobs.gateway_quota(jobs.file_stream(spark, src, INTAKE), events, quarantine, ckpt, DRAIN, quota=23))
+    assert {r["request_id"] for r in spark.read.parquet(events).collect()} == set(range(46))
+    assert {(r["request_id"], r["reason"]) for r in spark.read.parquet(quarantine).collect()} == \
+        {(i, "quota") for i in range(46, 60)}

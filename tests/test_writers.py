@@ -15,6 +15,7 @@ from tidemark.sources.csv_orders import load_csv_orders
 from tidemark.sources.drift import SchemaMismatch, read_retyped, read_strict, read_with_aliases
 from tidemark.sources.lake import append_hourly, rewrite_days, write_layout
 from tidemark.sources.tables import read_table
+from tidemark.sources.warehouse import bucketed_table, load_batch, new_rows
 
 SMALL = "sf0.001"
 
@@ -60,6 +61,22 @@ def test_event_batches_rerun(spark, tmp_path):
     assert sum(again.values()) == 0 and spark.read.parquet(path).count() == total
 
 
+def test_warehouse_is_not_shuffled_for_a_batch(spark, tmp_path):
+    path, order = str(tmp_path / "it's a warehouse"), [F.col("at").asc()]
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "id string, at int")
+    assert load_batch(spark, path, batch(("a", 2), ("a", 1), ("b", 1)), "id", order, "day", 1, buckets=3) == 2
+    assert load_batch(spark, path, batch(("b", 0), ("c", 5)), "id", order, "day", 2) == 1
+    name = bucketed_table(spark, path, spark.read.parquet(path).schema, "id")
+    spark.sql(f"DROP TABLE {name}")  # as in a new session: the files stay
+    assert load_batch(spark, path, batch(("c", 0), ("d", 5)), "id", order, "day", 3) == 1
+    assert bag(spark.read.parquet(path)) == [("a", 1, 1), ("b", 1, 1), ("c", 5, 2), ("d", 5, 3)]
+
+    plan = new_rows(batch(("a", 1)), spark.table(name), "id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan and "BroadcastExchange" not in plan
+
+
 def test_backfill_twice_and_concurrently(spark, tmp_path):
     promos, prices, assigned = table(spark, "promotions"), table(spark, "catalog_prices"), table(spark, "promo_assignments")
     root = str(tmp_path / "assign")

@@ -21,13 +21,22 @@ from tidemark.operators.dedupe import top_per_key
 
 
 def with_quota(df: DataFrame, key_col: str, order_cols: list[str], valid_col: str, limit: int,
-               used_col: str = "used") -> DataFrame:
-    """Add ``used_col``: how many accepted rows the key had before this row."""
+               used_col: str = "used", used_before: DataFrame | None = None) -> DataFrame:
+    """Add ``used_col``: how many accepted rows the key had before this row.
+
+    ``used_before`` holds the key and ``used_col`` of earlier inputs; several rows
+    of a key are added up.
+    """
     order = F.struct(*[F.col(c) for c in order_cols])
     firsts = top_per_key(df.where(F.col(valid_col)), [key_col], [F.col(c).asc() for c in order_cols],
                          limit, rank_col="_qrank")
-    lists = (firsts.groupBy(F.col(key_col).alias("_qkey"))
-                   .agg(F.array_sort(F.collect_list(order)).alias("_qfirst")))
+    firsts = firsts.select(F.col(key_col).alias("_qkey"), order.alias("_qorder"), F.lit(0).cast("long").alias("_qbefore"))
+    if used_before is not None:
+        firsts = firsts.unionByName(used_before.select(
+            F.col(key_col).alias("_qkey"), F.col(used_col).cast("long").alias("_qbefore")), allowMissingColumns=True)
+    lists = firsts.groupBy("_qkey").agg(F.array_sort(F.collect_list("_qorder")).alias("_qfirst"),
+                                        F.sum("_qbefore").alias("_qbefore"))
     joined = df.join(lists, F.col(key_col).eqNullSafe(F.col("_qkey")), "left")
-    used = F.coalesce(F.size(F.filter(F.col("_qfirst"), lambda k: k < order)), F.lit(0))
-    return joined.withColumn(used_col, F.greatest(used, F.lit(0)).cast("long")).drop("_qkey", "_qfirst")
+    used = F.size(F.filter(F.col("_qfirst"), lambda k: k < order)) + F.col("_qbefore")
+    used = F.least(F.coalesce(used, F.lit(0)), F.lit(limit))
+    return joined.withColumn(used_col, used.cast("long")).drop("_qkey", "_qfirst", "_qbefore")

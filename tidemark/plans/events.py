@@ -297,9 +297,11 @@ def summary_lookup(spark: SparkSession, path: str, day: dt.date, name: str) -> D
 
 def idempotent_event_load(spark: SparkSession, root: str) -> DataFrame:
     """Load each folder day as a batch, in date order, into an empty warehouse table."""
-    path = f"{scratch_dir(spark, 'idempotent_event_load')}/warehouse"
+    base = scratch_dir(spark, "idempotent_event_load")
+    path, days = f"{base}/warehouse", f"{base}/days"  # filed by day once, so that a batch reads only its own rows
     rows = events(spark, root).select("event_id", "name", "user_id", "received_at", "dt")
-    load_event_batches(spark, rows, path)
+    rows.write.partitionBy("dt").parquet(days)
+    load_event_batches(spark, spark.read.schema(rows.schema).parquet(days), path)
     return spark.read.parquet(path).select("event_id", "name", "user_id", "received_at", "batch_dt")
 
 
@@ -310,7 +312,7 @@ def load_event_batches(spark: SparkSession, rows: DataFrame, path: str) -> dict:
     for day in days:
         batch = rows.where(F.col("dt") == F.lit(day)).drop("dt")
         inserted[day] = load_batch(spark, path, batch, "event_id", [F.col("received_at").asc()],
-                                   "batch_dt", day.isoformat())
+                                   "batch_dt", day)
     return inserted
 
 

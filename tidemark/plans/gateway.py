@@ -27,6 +27,7 @@ from tidemark.operators.dedupe import first_per_key
 from tidemark.operators.quota import with_quota
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_if_exists, read_table
+from tidemark.sources.warehouse import append_new
 
 # Request screening: exact allowed origins, and words that mark automated agents.
 ALLOWED_ORIGINS = ["https://example.com", "https://www.example.com"]
@@ -105,30 +106,35 @@ def clock_minute() -> Column:
     return F.floor(F.unix_micros("request_at") / F.lit(60_000_000))
 
 
-def screen(rows: DataFrame, quota: int = DEVICE_QUOTA, per_minute: bool = False) -> DataFrame:
-    """Every intake row with ``accepted``, ``reason``, ``event_time`` and ``received_at``.
+def judge(rows: DataFrame, quota: int = DEVICE_QUOTA, per_minute: bool = False,
+          used_before: DataFrame | None = None) -> DataFrame:
+    """Every intake row, unchanged, with ``accepted`` and ``reason``.
 
     Only client rows that pass the request checks compete for quota, so they
-    alone count as valid for it; ``used`` is computed on every row in place,
-    with no join back.  The quota holds for the whole input, or starts anew
-    each clock minute.
+    alone count as valid for it.  The quota holds for the whole input, or starts
+    anew each clock minute.  ``used_before(device_id, used)`` tells what devices
+    had used of it earlier, in one row or several.
     """
     checked = rows.withColumn("_traffic", F.when(~is_server(), traffic_reason())) \
                   .withColumn("_strict", F.when(~is_server(), strict_reason())) \
                   .withColumn("_holder", F.struct("device_id", clock_minute()) if per_minute else F.col("device_id"))
     candidate = ~is_server() & F.col("_traffic").isNull()
+    if used_before is not None:
+        used_before = used_before.select(F.col("device_id").alias("_holder"), F.col("used").alias("_used"))
     counted = with_quota(checked.withColumn("_valid", candidate & F.col("_strict").isNull()),
-                         "_holder", ARRIVAL_ORDER, "_valid", quota)
+                         "_holder", ARRIVAL_ORDER, "_valid", quota, "_used", used_before)
     reason = (F.when(is_server(), F.lit(None).cast("string"))
                .when(F.col("_traffic").isNotNull(), F.col("_traffic"))
-               .when(F.col("used") >= quota, F.lit("quota"))
+               .when(F.col("_used") >= quota, F.lit("quota"))
                .otherwise(F.col("_strict")))
+    return counted.select(*rows.columns, reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def screen(rows: DataFrame, quota: int = DEVICE_QUOTA, per_minute: bool = False) -> DataFrame:
+    """Judged intake rows with the server's ``event_time`` and ``received_at``."""
     event_time = F.when(is_server(), F.col("request_at")).otherwise(parse_instant(F.col("occurred_at")))
-    return (counted.withColumn("reason", reason)
-                   .withColumn("accepted", F.col("reason").isNull())
-                   .withColumn("event_time", event_time)
-                   .withColumn("received_at", F.col("request_at"))
-                   .drop("_traffic", "_strict", "_holder", "_valid", "used"))
+    return (judge(rows, quota, per_minute).withColumn("event_time", event_time)
+                                          .withColumn("received_at", F.col("request_at")))
 
 
 def quota_usage(rows: DataFrame, quota: int = MINUTE_QUOTA) -> DataFrame:
@@ -243,15 +249,7 @@ def collect_events(spark: SparkSession, rows: DataFrame, root: str, batch_id: st
     (raw.write.mode("overwrite").partitionBy("dt", "hour")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("timeZone", "UTC")
         .json(f"{base}/raw/batch={batch_id}"))
-    fresh = warehouse_rows(accepted)
-    warehouse = f"{base}/warehouse"
-    held = read_if_exists(spark, warehouse)
-    if held is not None:
-        fresh = fresh.join(held.select("event_id"), "event_id", "left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    inserted = fresh.count()
-    fresh.write.mode("append").parquet(warehouse)
-    return inserted
+    return append_new(spark, f"{base}/warehouse", warehouse_rows(accepted), "event_id")
 
 
 # ---------------------------------------------------------------------------

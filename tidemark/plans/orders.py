@@ -36,19 +36,23 @@ DUMP_TIME = "2026-09-09T15:00:00Z"
 # ---------------------------------------------------------------------------
 # Building blocks (DataFrame -> DataFrame)
 
-def land_changes(changes: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
+def order_images(changes: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
     """Order rows from change records: after image for insert/update, before image
-    with ``deleted`` true for delete.  Replayed records (same ``seq``) land once.
-
-    Images are flattened before the dedupe so that it aggregates scalar
-    columns (a hash aggregate) rather than structs.
-    """
+    with ``deleted`` true for delete."""
     image = F.when(F.col("op") == "delete", F.col("before")).otherwise(F.col("after"))
     rows = (changes.where((F.col("table_name") == table) & F.col("op").isin("insert", "update", "delete"))
                    .select("seq", "commit_ts", "op", image.alias("_img")))
-    flat = rows.select("seq", "commit_ts", "op", *[F.col(f"_img.{c}").alias(c) for c in ORDER_COLUMNS],
+    return rows.select("seq", "commit_ts", "op", *[F.col(f"_img.{c}").alias(c) for c in ORDER_COLUMNS],
                        (F.col("op") == "delete").alias("deleted"))
-    return flat.dropDuplicates(["seq"])
+
+
+def land_changes(changes: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
+    """The order rows of change records.  Replayed records (same ``seq``) land once.
+
+    Images are flattened before the dedupe so that it aggregates scalar
+    columns (a hash aggregate) rather than structs.
+    """
+    return order_images(changes, table).dropDuplicates(["seq"])
 
 
 def union_dump_and_changes(dump: DataFrame, landed: DataFrame) -> DataFrame:

@@ -16,24 +16,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.calendar import local_day
 from tidemark.operators.dedupe import first_per_key
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.plans.gateway import (ARRIVAL_ORDER, DEVICE_QUOTA, is_server, strict_reason, traffic_reason,
-                                    write_split)
-from tidemark.plans.orders import ORDER_COLUMNS, land_changes
-from tidemark.session import ship_by_value
+from tidemark.plans.gateway import DEVICE_QUOTA, is_server, judge, write_split
+from tidemark.plans.orders import ORDER_COLUMNS, land_changes, newest_rows, order_images
 from tidemark.sources.tables import read_if_exists
-
-ship_by_value(__name__)
+from tidemark.streaming.versions import batch_folder, is_whole, last_whole, versions_until
 
 EVERY_TEN_SECONDS = {"processingTime": "10 seconds"}
 DRAIN = {"availableNow": True}
@@ -71,10 +64,6 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict, partitio
     return writer.start()
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
-
-
 # ---------------------------------------------------------------------------
 # First row per key, with state that never expires
 
@@ -106,7 +95,7 @@ def write_first_rows(first: DataFrame, out: str, checkpoint: str, trigger: dict,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         is_new = (F.col("_first_seen") == F.col("_batch")) & (F.col("_last_seen") == F.col("_batch"))
         new = batch.where(is_new).select("_row.*")
-        shape(new).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        shape(new).write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
     return (first.writeStream.outputMode("update").foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -174,7 +163,7 @@ def dual_write(stream: DataFrame, lake: str, tool: str, failures: str, checkpoin
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            by_local_day(rows).write.mode("overwrite").partitionBy("dt").parquet(_batch_folder(lake, batch_id))
+            by_local_day(rows).write.mode("overwrite").partitionBy("dt").parquet(batch_folder(lake, batch_id))
             _to_tool(rows, batch_id)
         finally:
             rows.unpersist()
@@ -188,10 +177,10 @@ def dual_write(stream: DataFrame, lake: str, tool: str, failures: str, checkpoin
             if held is not None:
                 seen = held.join(ids, "event_id", "left_semi")
                 funnel = funnel.join(seen, "event_id", "left_anti")
-            tool_writer(funnel, _batch_folder(tool, batch_id))
+            tool_writer(funnel, batch_folder(tool, batch_id))
         except Exception as failure:  # the tool can't be read or written: count it, keep the lake write
             spark.createDataFrame([(batch_id, str(failure))], "batch_id long, error string") \
-                 .write.mode("overwrite").parquet(_batch_folder(failures, batch_id))
+                 .write.mode("overwrite").parquet(batch_folder(failures, batch_id))
 
     return (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
                   .trigger(**trigger).start())
@@ -250,52 +239,28 @@ def bounded_intake(spark: SparkSession, source: str, schema, out: str, checkpoin
     return _file_sink(file_stream(spark, source, schema, files), out, checkpoint, trigger)
 
 
-def quota_outcomes_stream(intake: DataFrame, quota: int = DEVICE_QUOTA) -> DataFrame:
-    """Gateway screening on a stream, with each device's accepted count in keyed state.
+def gateway_quota(intake: DataFrame, events: str, quarantine: str, checkpoint: str,
+                  trigger: dict = EVERY_TEN_SECONDS, quota: int = DEVICE_QUOTA) -> StreamingQuery:
+    """Accepted rows to the event sink, rejected rows with a reason to quarantine, both whole.
 
-    Request checks and validation are stateless columns.  Client rows that pass
-    the request checks are grouped by device; within a trigger they are taken
-    in arrival order, and the device's count carries over to later triggers and
-    restarts.  The count never resets.  Rows keep all their columns and gain
-    ``accepted`` and ``reason``.
+    Each batch is judged like a batch input, given what its devices had used of
+    their quota before; a busy device's rows can be spread over many tasks.  The
+    counts lie in versions beside the checkpoint and never start anew.
     """
-    columns = intake.columns
-    outcome = T.StructType([*intake.schema, T.StructField("accepted", T.BooleanType()),
-                            T.StructField("reason", T.StringType())])
-    checked = (intake.withColumn("_traffic", F.when(~is_server(), traffic_reason()))
-                     .withColumn("_strict", F.when(~is_server(), strict_reason())))
-    direct = checked.where(is_server() | F.col("_traffic").isNotNull()).select(
-        *columns, F.col("_traffic").isNull().alias("accepted"), F.col("_traffic").alias("reason"))
-    candidates = checked.where(~is_server() & F.col("_traffic").isNull()).select(*columns, "_strict")
-
-    def count_quota(key, batches, state):
-        used = state.get[0] if state.exists else 0
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(ARRIVAL_ORDER, kind="stable")
-        valid = rows["_strict"].isna().to_numpy()
-        before = used + np.cumsum(valid) - valid
-        over = before >= quota
-        accepted = valid & ~over
-        reason = np.where(over, "quota", rows["_strict"].to_numpy(dtype=object))
-        reason = np.where(accepted, None, reason)
-        state.update((int(used + accepted.sum()),))
-        yield rows[columns].assign(accepted=accepted, reason=reason)
-
-    counted = candidates.groupBy("device_id").applyInPandasWithState(
-        count_quota, outcome, "used long", "append", GroupStateTimeout.NoTimeout)
-    return direct.unionByName(counted)
+    spark, counts = intake.sparkSession, f"{checkpoint.rstrip('/')}/device-counts"
 
-
-def gateway_quota(intake: DataFrame, events: str, quarantine: str, checkpoint: str,
-                  trigger: dict = EVERY_TEN_SECONDS) -> StreamingQuery:
-    """Accepted rows to the event sink, rejected rows with a reason to quarantine, both whole."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_split(batch, "accepted", _batch_folder(events, batch_id), _batch_folder(quarantine, batch_id))
+        before = versions_until(spark, counts, batch_id - 1).drop("batch") if batch_id else None
+        write_split(judge(batch, quota, used_before=before), "accepted",
+                    batch_folder(events, batch_id), batch_folder(quarantine, batch_id))
+        accepted = spark.read.schema(intake.schema).parquet(batch_folder(events, batch_id)).where(~is_server())
+        used = accepted.groupBy("device_id").agg(F.count(F.lit(1)).alias("used"))
+        if before is not None and is_whole(batch_id):
+            used = used.unionByName(before).groupBy("device_id").agg(F.sum("used").alias("used"))
+        used.write.mode("overwrite").parquet(batch_folder(counts, batch_id))
 
-    return (quota_outcomes_stream(intake).writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    return (intake.writeStream.foreachBatch(per_batch)
+                  .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def land_change_stream(changes: DataFrame, out: str, checkpoint: str,
@@ -304,33 +269,67 @@ def land_change_stream(changes: DataFrame, out: str, checkpoint: str,
     return _file_sink(land_changes(changes), out, checkpoint, trigger)
 
 
-def order_state_updates(dump: DataFrame, changes: DataFrame) -> DataFrame:
-    """Newest row per order over the dump and the change stream, as a streaming aggregate.
+STATE_COLUMNS = [*ORDER_COLUMNS, "deleted", "seq"]
+
 
-    Rows rank by ``updated_at``, then log sequence (dump rows lowest), then
-    ``deleted``; the winning row per order, tombstones included, is the state.
+def _applied(spark: SparkSession, updates: str, batch_id: int) -> int:
+    """The highest log sequence in the newest whole state up to a batch."""
+    return spark.read.parquet(batch_folder(f"{updates}/_applied", last_whole(batch_id))).first()["seq"]
+
+
+def _newest_orders(spark: SparkSession, updates: str, batch_id: int, changes: DataFrame | None = None) -> DataFrame:
+    """Newest row per order, deleted ones included, after a batch and some later changes.
+
+    An order that the whole state lacks, and of which only records up to its last
+    sequence come later, was deleted before; such replays don't bring it back.
     """
-    snapshot = dump.select(*ORDER_COLUMNS, "deleted", F.lit(None).cast("long").alias("seq"))
-    landed = land_changes(changes).select(*ORDER_COLUMNS, "deleted", "seq")
-    best = F.max(F.struct("updated_at", "seq", "deleted", "user_id", "status", "amount", "created_at"))
-    return (snapshot.unionByName(landed).groupBy("order_id").agg(best.alias("_b"))
-                    .select("order_id", *[F.col(f"_b.{c}").alias(c) for c in
-                                          ["user_id", "status", "amount", "created_at", "updated_at", "deleted"]]))
+    rows = versions_until(spark, updates, batch_id)
+    whole = F.col("batch") == last_whole(batch_id)
+    rows = rows.select(*STATE_COLUMNS, whole.alias("_whole"))
+    if changes is not None:
+        rows = rows.unionByName(changes.select(*STATE_COLUMNS, F.lit(False).alias("_whole")))
+    alive = F.max(F.col("_whole") | F.coalesce(F.col("seq") > _applied(spark, updates, batch_id), F.lit(True)))
+    newest = F.max(F.struct("updated_at", "seq", "deleted", "user_id", "status", "amount", "created_at"))
+    return rows.groupBy("order_id").agg(newest.alias("_row"), alive.alias("_alive")).where("_alive") \
+               .select("order_id", "_row.*").select(*STATE_COLUMNS)
 
 
 def keep_order_state(dump: DataFrame, changes: DataFrame, updates: str, checkpoint: str,
                      trigger: dict = EVERY_TEN_SECONDS) -> StreamingQuery:
-    """Maintain order state; each trigger writes the orders it changed under its batch id."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id).cast("long")) \
-             .write.mode("overwrite").parquet(_batch_folder(updates, batch_id))
+    """Maintain order state from a stream of change records, on top of a dump.
 
-    return (order_state_updates(dump, changes).writeStream.outputMode("update").foreachBatch(per_batch)
+    The first batch writes the dump with its changes applied.  Later ones write the
+    orders that they changed, deleted ones as such, and from time to time the whole
+    state, which deleted orders leave.  Change records come in log order, but may
+    come again.
+    """
+    spark, updates = changes.sparkSession, updates.rstrip("/")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if not is_whole(batch_id):
+            rows = newest_rows(batch)
+        elif batch_id == 0:
+            start = dump.select(*ORDER_COLUMNS, "deleted", F.lit(None).cast("long").alias("seq"))
+            rows = newest_rows(start.unionByName(batch))
+        else:
+            rows = _newest_orders(spark, updates, batch_id - 1, batch)
+        if is_whole(batch_id):
+            last = batch.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("seq"))
+            if batch_id:
+                earlier = versions_until(spark, updates, batch_id - 1).agg(F.max("seq").alias("seq"))
+                known = F.lit(_applied(spark, updates, batch_id - 1))
+                last = last.unionByName(earlier).agg(F.greatest(F.max("seq"), known).alias("seq"))
+            last.write.mode("overwrite").parquet(batch_folder(f"{updates}/_applied", batch_id))
+            rows = rows.where(~F.col("deleted"))
+        rows.write.mode("overwrite").parquet(batch_folder(updates, batch_id))
+
+    return (order_images(changes).select(*STATE_COLUMNS).writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def current_order_state(spark: SparkSession, updates: str) -> DataFrame:
-    """The live order table from the state updates: latest version per order, deletes dropped."""
-    rows = spark.read.parquet(updates)
-    latest = first_per_key(rows, ["order_id"], [F.col("version").desc()])
-    return latest.where(~F.col("deleted")).select(*ORDER_COLUMNS)
+    """The live order table after the newest batch that ``keep_order_state`` wrote."""
+    newest = spark.read.parquet(updates).agg(F.max("batch").alias("batch")).first()["batch"]
+    if newest is None:  # no order yet
+        return spark.read.parquet(updates).select(*ORDER_COLUMNS)
+    return _newest_orders(spark, updates.rstrip("/"), newest).where(~F.col("deleted")).select(*ORDER_COLUMNS)
