@@ -238,6 +238,18 @@ def test_license_statements(spark, nothing):
     assert licenses.license_statements(nothing).count() == 0
 
 
+def test_prose_with_the_words_of_a_license_statement_gets_no_label(spark):
+    texts = ["MIT researchers released the new data set under a permissive license last week",  # made-up sentences
+             "The Apache pilot, licensed under the version 2 rules, kept the license and 0 points",
+             "Licensed under the Apache License, Version 1.0",
+             "Mozilla v 2 0 of the plan is subject to the terms of a public license"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.labels, r.score) for r in licenses.license_statements(docs).collect()} == {("", 0.0)}
+    said = spark.createDataFrame([(1, "Licensed under version 2.0 of the Apache License"),
+                                  (2, "The code is released under the MIT open source license")], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.license_statements(said).collect()} == {1: "apache-2", 2: "mit"}
+
+
 def test_standard_license_notices(spark):
     # Notices as projects write them, with a word changed here and there, inside text made up for the test.
     gnu = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the " \

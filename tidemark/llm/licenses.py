@@ -32,19 +32,22 @@ PHRASES = {
 _GRANT = "you can redistribute it and or modify it under the terms of the {} public license as published by the free software foundation"
 _WORK = "this work is licensed under the {} public license"
 _COMMONS = "licensed under a creative commons {} license"
+_MIT = r"\bmit (open source |style )?license\b|\blicense mit\b"
+_APACHE_2 = (r"\bapache ((software |public )?license (version |v ?)?2|(version |v ?)?2( 0)? license)\b"
+             r"|\b2( 0)? of the apache license\b")
 _GPL_2, _GPL_3 = (rf"(?=.*\bgnu general public\b).*\b(version |v ?){n}\b" for n in (2, 3))
 #: Statements that may be reworded: label, words, and a pattern that tells a license from its relatives,
-#: whose statements differ in a word or two.
+#: whose statements differ in a word or two, and short statements from other texts with the same common words.
 TEMPLATES = [
-    ("mit", "released under the mit license", r"\bmit\b"),
+    ("mit", "released under the mit license", _MIT),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files the software to deal in the software without restriction including without limitation the "
             "rights to use copy modify merge publish distribute sublicense and or sell copies of the software", "sublicense"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
             "granted provided that the above copyright notice and this permission notice appear in all copies", "software for any"),
-    ("apache-2", "licensed under the apache license version 2 0", r"\bapache\b"),
+    ("apache-2", "licensed under the apache license version 2 0", _APACHE_2),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", r"\bmozilla\b"),
+    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", r"\bmozilla public license\b"),
     ("gpl-2", _WORK.format("gnu general") + " version 2", _GPL_2),
     ("gpl-2", _GRANT.format("gnu general") + " version 2", _GPL_2),
     ("gpl-3", _WORK.format("gnu general") + " version 3", _GPL_3),
