@@ -9,11 +9,14 @@ from tests.compare import data_dir
 from tidemark.plans.budget import backfill, read_assignments
 from tidemark.plans.events import build_summary, load_event_batches
 from tidemark.plans.gateway import collect_events, land_intake, screen
+from tidemark.plans.lake import convert_layouts
 from tidemark.plans.orders import (current_from, export_snapshot, land_changes, read_order_state,
                                    union_dump_and_changes, upsert_order_state)
+from tidemark.sources import lake
 from tidemark.sources.csv_orders import load_csv_orders
 from tidemark.sources.drift import SchemaMismatch, read_retyped, read_strict, read_with_aliases
-from tidemark.sources.lake import append_hourly, rewrite_days, write_layout
+from tidemark.sources.footprint import files_by_prefix
+from tidemark.sources.lake import append_hourly, read_layout, rewrite_days, write_layout
 from tidemark.sources.tables import read_table
 from tidemark.sources.warehouse import bucketed_table, load_batch, new_rows
 
@@ -120,6 +123,19 @@ def test_summary_rebuild_replaces(spark, tmp_path):
     assert stored.agg(F.sum("events")).first()[0] == rows.count()
 
 
+def test_converted_json_layouts_are_compressed_and_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "ROWS_PER_PACKED_FILE", 100, raising=False)
+    rows = table(spark, "lake_events")
+    paths = convert_layouts(spark, rows, str(tmp_path))
+    for layout in ("json_flat", "json_by_day"):
+        back = read_layout(spark, paths[layout], layout)
+        assert bag(back.select(rows.columns).na.fill("")) == bag(rows.na.fill(""))
+        plain = write_layout(rows, str(tmp_path / f"plain_{layout}"), layout)
+        size = {path: files_by_prefix(spark, path, "*.json*").agg(F.sum("bytes")).first()[0] for path in (paths[layout], plain)}
+        assert size[paths[layout]] < size[plain] / 2
+        assert back.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] <= 100
+
+
 def test_day_rewrite_replaces_only_that_day(spark, tmp_path):
     rows = table(spark, "lake_events")
     path = write_layout(rows, str(tmp_path / "by_day"), "parquet_by_day")

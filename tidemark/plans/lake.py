@@ -33,8 +33,8 @@ def day_rows(df: DataFrame) -> DataFrame:
 
 
 def convert_layouts(spark: SparkSession, rows: DataFrame, base: str) -> dict[str, str]:
-    """Write ``rows`` in all four layouts under ``base``; return each layout's path."""
-    return {layout: write_layout(rows, f"{base}/{layout}", layout) for layout in LAYOUTS}
+    """Write ``rows`` in all four layouts under ``base``, JSON lines compressed; return each layout's path."""
+    return {layout: write_layout(rows, f"{base}/{layout}", layout, packed=True) for layout in LAYOUTS}
 
 
 def layout_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 LAYOUTS = ["json_flat", "json_by_day", "parquet_flat", "parquet_by_day"]
+ROWS_PER_PACKED_FILE = 1_000_000
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -39,12 +40,18 @@ def _writer(df: DataFrame, by_day: bool):
     return w.partitionBy("dt") if by_day else w
 
 
-def write_layout(df: DataFrame, path: str, layout: str, mode: str = "overwrite") -> str:
-    """Write ``df`` at ``path`` in one of ``LAYOUTS``."""
+def write_layout(df: DataFrame, path: str, layout: str, mode: str = "overwrite", packed: bool = False) -> str:
+    """Write ``df`` at ``path`` in one of ``LAYOUTS``.
+
+    ``packed`` compresses JSON lines with gzip, to a fraction of their size.  Such a file
+    is read by one task, so it gets at most ``ROWS_PER_PACKED_FILE`` rows.
+    """
     fmt, shape = layout.split("_", 1)
     by_day = shape == "by_day"
     writer = _writer(df, by_day).mode(mode)
     if fmt == "json":
+        if packed:
+            writer = writer.option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_PACKED_FILE)
         writer.option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC").json(path)
     else:
         writer.parquet(path)
