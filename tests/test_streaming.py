@@ -72,6 +72,22 @@ def test_bounded_intake_caps_rows_per_trigger(spark, tmp_path):
     assert spark.read.parquet(out).count() == 50
 
 
+def test_bounded_intake_keeps_its_logs_short(spark, tmp_path, monkeypatch):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    monkeypatch.setattr(jobs, "SHORT_LOGS", dict.fromkeys(getattr(jobs, "SHORT_LOGS", {}), "0s"), raising=False)
+    spark.range(0, 14, 1, 14).write.parquet(src)
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", "2")
+    try:
+        jobs.drain(jobs.bounded_intake(spark, src, "id long", out, ckpt, rows_per_file=1, max_rows_per_trigger=1,
+                                       trigger=DRAIN))
+    finally:
+        spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == list(range(14))
+    for log in (tmp_path / "ckpt/sources/0", tmp_path / "out/_spark_metadata"):
+        names = {f.name for f in log.iterdir() if not f.name.startswith(".")}
+        assert "13" in names and len(names) <= 6
+
+
 def test_dual_write_counts_tool_failure(spark, tmp_path):
     src = str(tmp_path / "src")
     add_file(spark, [("a", "purchase", at(1), None), ("b", "banner", at(2), None)], EVENTS, src)
